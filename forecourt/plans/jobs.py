@@ -193,3 +193,210 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report(spark, root, "dailySalesCount", schema=report.schema).select(
         "site_id", "Date", "TxnCount"
     )
+
+
+# -- demand model ------------------------------------------------------------------
+
+
+def demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.schema import DEMAND
+
+    return spark.read.schema(DEMAND).parquet(table_path(data_dir, "demand_days"))
+
+
+def _demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    return D.train_holdout_split(D.assemble_features(D.index_category(demand_days(spark, data_dir))))
+
+
+def index_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    return D.index_category(demand_days(spark, data_dir)).select("site_id", "Date", "Day", "DayVal")
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demand_features(spark, data_dir).drop("holdout")
+
+
+def train_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demand_features(spark, data_dir).select("site_id", "Date", "holdout")
+
+
+def fit_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    train = _demand_features(spark, data_dir).where(~F.col("holdout"))
+    return D.coefficients(D.fit_demand_model(train), spark)
+
+
+def predict_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    feats = _demand_features(spark, data_dir)
+    model = D.fit_demand_model(feats.where(~F.col("holdout")))
+    return D.predict_demand(model, feats)
+
+
+def demand_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    predictions, _ = D.demand_regression(demand_days(spark, data_dir))
+    return D.model_metrics(predictions)
+
+
+def demand_regression_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    return D.demand_regression_by_site(_demand_features(spark, data_dir))
+
+
+def demand_model_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    train = _demand_features(spark, data_dir).where(~F.col("holdout"))
+    return D.elastic_net_coefficients(train, reg=0.1, alpha=0.5)
+
+
+def demand_from_txn_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    return D.demand_from_transactions(txn_docs(spark, data_dir))
+
+
+def txn_demand_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    predictions, _ = D.demand_regression(D.demand_from_transactions(txn_docs(spark, data_dir)))
+    return predictions
+
+
+# -- data quality ------------------------------------------------------------------
+
+
+def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    return quality.resent_transactions(txn_docs(spark, data_dir))
+
+
+def dedup_txn_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    return quality.dedup_txn_docs(txn_docs(spark, data_dir))
+
+
+def late_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    return quality.late_documents(txn_docs(spark, data_dir))
+
+
+def txn_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    return quality.txn_validation_summary(txn_docs(spark, data_dir))
+
+
+def ticket_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    return quality.ticket_sequence_gaps(txn_docs(spark, data_dir))
+
+
+def cashier_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    return quality.cashier_name_variants(txn_docs(spark, data_dir))
+
+
+def upc_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import quality
+
+    lines = L.item_lines(txn_docs(spark, data_dir), {"UPCNum": "trlUPC", "UPCDesc": "trlDesc"})
+    return quality.upc_description_variants(lines)
+
+
+# -- operational views ---------------------------------------------------------------
+
+
+def site_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.site_daily_summary(txn_docs(spark, data_dir))
+
+
+def cashier_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.cashier_daily_activity(txn_docs(spark, data_dir))
+
+
+def refund_void_rate_by_cashier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.refund_void_rate_by_cashier(txn_docs(spark, data_dir))
+
+
+def fuel_price_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.fuel_price_per_unit(txn_docs(spark, data_dir))
+
+
+def payment_mix_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.payment_mix_share(txn_docs(spark, data_dir))
+
+
+def hourly_transaction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.hourly_transaction_counts(txn_docs(spark, data_dir))
+
+
+def customer_site_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.customer_site_reach(txn_docs(spark, data_dir))
+
+
+def basket_size_by_site_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.basket_size_by_site_day(txn_docs(spark, data_dir))
+
+
+def recurring_customers_by_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import insights
+
+    return insights.recurring_customers_by_visits(txn_docs(spark, data_dir))
+
+
+# -- approximate statistics -------------------------------------------------------------
+
+
+def approx_distinct_cards_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import approx
+
+    return approx.approx_distinct_cards_daily(txn_docs(spark, data_dir))
+
+
+def approx_wait_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import approx
+
+    return approx.approx_wait_time_quantiles(txn_docs(spark, data_dir))
+
+
+def approx_top_upcs_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import approx
+
+    return approx.approx_top_upcs_chain(txn_docs(spark, data_dir))
+
+
+def approx_transaction_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import approx
+
+    return approx.approx_transaction_total_quantiles(txn_docs(spark, data_dir))
