@@ -400,3 +400,68 @@ def approx_transaction_total_quantiles(spark: SparkSession, data_dir: str) -> Da
     from forecourt.operators import approx
 
     return approx.approx_transaction_total_quantiles(txn_docs(spark, data_dir))
+
+
+# -- transaction feed -----------------------------------------------------------------
+
+
+def txn_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.sources.feed import read_feed
+
+    return read_feed(spark, table_path(data_dir, "txn_feed"))
+
+
+def read_site_transactions(spark: SparkSession, data_dir: str, site_id: str | None = None):
+    """One site's stored documents (all sites for ``None``) as ``_id, site_id, trans_json``."""
+    from forecourt.functions.columns import trans_json
+
+    txns = read_transactions(spark, table_path(data_dir, "txn_docs"), site_id=site_id)
+    return txns.select("_id", "site_id", trans_json().alias("trans_json"))
+
+
+def read_transactions_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_site_transactions(spark, data_dir, None)
+
+
+def infer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.functions.columns import trans_json
+    from forecourt.sources.feed import align_feed_documents
+
+    docs = align_feed_documents(txn_feed(spark, data_dir))
+    return docs.select("feed_key", "_id", "site_id", trans_json().alias("trans_json"))
+
+
+def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the feed, append valid documents to a table and invalid ones to a quarantine."""
+    from forecourt.functions.columns import trans_json
+    from forecourt.session import new_work_dir
+    from forecourt.sources.feed import ingest_feed
+
+    root = new_work_dir(spark, "feed-ingest")
+    valid, quarantine = ingest_feed(txn_feed(spark, data_dir))
+    valid.write.mode("append").parquet(f"{root}/documents")
+    quarantine.write.mode("append").parquet(f"{root}/quarantine")
+    stored = spark.read.schema(valid.schema).parquet(f"{root}/documents")
+    return stored.select(
+        "feed_key", "received_at", "_id", "site_id", trans_json().alias("trans_json")
+    )
+
+
+def feed_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.sources.feed import quarantine_summary
+
+    return quarantine_summary(txn_feed(spark, data_dir))
+
+
+def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored documents with the feed's newest valid versions merged in, by ``_id``."""
+    from forecourt.functions.columns import trans_json
+    from forecourt.plans.feed_merge import create_store, merge_versions, read_store
+    from forecourt.session import new_work_dir
+    from forecourt.sources.feed import ingest_feed
+
+    root = new_work_dir(spark, "txn-store")
+    create_store(txn_docs(spark, data_dir), root)
+    valid, _ = ingest_feed(txn_feed(spark, data_dir))
+    merge_versions(spark, root, valid)
+    return read_store(spark, root).select("_id", "site_id", trans_json().alias("trans_json"))
