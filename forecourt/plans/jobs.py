@@ -465,3 +465,29 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, _ = ingest_feed(txn_feed(spark, data_dir))
     merge_versions(spark, root, valid)
     return read_store(spark, root).select("_id", "site_id", trans_json().alias("trans_json"))
+
+
+def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the site reports, merge the feed, then rewrite only the groups it touched."""
+    from forecourt.plans.feed_merge import (
+        create_store,
+        merge_versions,
+        pending_changes,
+        touched_groups,
+    )
+    from forecourt.plans.incremental import refresh_reports
+    from forecourt.plans.site_reports import COLLECTIONS, report_frames, run_site_reports
+    from forecourt.plans.site_reports import saved_row_counts
+    from forecourt.session import new_work_dir
+    from forecourt.sources.feed import ingest_feed
+
+    store, reports = new_work_dir(spark, "txn-store"), new_work_dir(spark, "site-reports")
+    txns = txn_docs(spark, data_dir)
+    create_store(txns, store)
+    run_site_reports(txns, reports)
+    valid, _ = ingest_feed(txn_feed(spark, data_dir))
+    touched = touched_groups(pending_changes(spark, store, valid)).checkpoint(eager=True)
+    merge_versions(spark, store, valid)
+    refresh_reports(spark, store, reports, touched)
+    schemas = {name: df.schema for name, df in report_frames(txns, persist=False)[0].items()}
+    return saved_row_counts(spark, reports, {n: schemas[n] for n in COLLECTIONS})
