@@ -54,9 +54,9 @@ def site_daily_summary(txns: DataFrame) -> DataFrame:
     return per_doc.groupBy(*DAY).agg(
         F.count("type").alias("TxnCount"),
         safe_mean(F.sum("total"), F.count("total")).alias("AvgAmount"),
-        F.coalesce(F.sum("fuel_amount"), F.lit(0).cast("decimal(28,2)")).alias("FuelAmount"),
-        F.coalesce(F.sum("fuel_volume"), F.lit(0).cast("decimal(28,3)")).alias("FuelVolume"),
-        F.sum("disc").alias("DiscAmount"),
+        F.coalesce(F.sum("fuel_amount"), F.lit(0)).cast("decimal(28,2)").alias("FuelAmount"),
+        F.coalesce(F.sum("fuel_volume"), F.lit(0)).cast("decimal(28,3)").alias("FuelVolume"),
+        F.sum("disc").cast("decimal(28,2)").alias("DiscAmount"),
         F.sum("pay_lines").cast("bigint").alias("PayLines"),
     )
 
@@ -180,3 +180,104 @@ def recurring_customers_by_visits(txns: DataFrame, n: int = 10) -> DataFrame:
     return top_n_per_group(
         visits, ["site_id"], [F.col("visits").desc(), F.col("CustCardNumber").asc()], n
     )
+
+
+_HEADERS = """
+  SELECT _id, site_id, substr(trans.trHeader.date, 1, 10) AS Date, trans.type AS type,
+         trans.trHeader.cashier.value AS CashierName, trans.trHeader.duration AS WaitTime,
+         trans.trValue.trTotWTax AS trTotWTax, trans
+  FROM txn_docs"""
+
+_PAYMENTS = """
+  SELECT _id, site_id, Date, p.trpPayCode.value AS MopName, p.trpCardInfo.trpcAccount AS CustCardNumber
+  FROM (SELECT _id, site_id, substr(trans.trHeader.date, 1, 10) AS Date,
+               unnest(trans.trPaylines.trPayline) AS p FROM txn_docs)
+  WHERE p.trpPayCode.value <> 'Change'"""
+
+SITE_DAILY_SUMMARY_SQL = f"""
+WITH h AS ({_HEADERS}),
+fuel AS (
+  SELECT _id, sum(abs(l.trlLineTot)) AS amount, sum(abs(l.trlFuel.fuelVolume)) AS volume
+  FROM (SELECT _id, unnest(trans.trLines.trLine) AS l FROM txn_docs)
+  WHERE l.type = 'postFuel' GROUP BY _id),
+disc AS (
+  SELECT _id, sum(d.PPGTotDisc) AS disc
+  FROM (SELECT _id, unnest(l.trloPPGDisc) AS d
+        FROM (SELECT _id, unnest(trans.trLines.trLine) AS l FROM txn_docs)) GROUP BY _id),
+pay AS (SELECT _id, count(*) AS n FROM ({_PAYMENTS}) GROUP BY _id)
+SELECT h.site_id, h.Date, count(h.type)::BIGINT AS TxnCount,
+       sum(h.trTotWTax)::DOUBLE / nullif(count(h.trTotWTax), 0) AS AvgAmount,
+       coalesce(sum(fuel.amount), 0)::DECIMAL(28,2) AS FuelAmount,
+       coalesce(sum(fuel.volume), 0)::DECIMAL(28,3) AS FuelVolume,
+       sum(disc.disc)::DECIMAL(28,2) AS DiscAmount,
+       coalesce(sum(pay.n), 0)::BIGINT AS PayLines
+FROM h LEFT JOIN fuel USING (_id) LEFT JOIN disc USING (_id) LEFT JOIN pay USING (_id)
+GROUP BY 1, 2
+"""
+
+CASHIER_DAILY_ACTIVITY_SQL = f"""
+SELECT site_id, Date, CashierName, count(*)::BIGINT AS tickets,
+       count(*) FILTER (WHERE type IN ('refund sale', 'refund network sale'))::BIGINT AS refunds,
+       count(*) FILTER (WHERE type = 'void')::BIGINT AS voids,
+       count(*) FILTER (WHERE type = 'noSale')::BIGINT AS no_sales,
+       sum(trTotWTax) FILTER (WHERE type IN ('sale', 'network sale')) AS sales_total,
+       avg(WaitTime)::DOUBLE AS AvgWaitTime
+FROM ({_HEADERS}) GROUP BY 1, 2, 3
+"""
+
+REFUND_VOID_RATE_BY_CASHIER_SQL = f"""
+SELECT site_id, CashierName, count(*)::BIGINT AS tickets,
+       count(*) FILTER (WHERE type IN ('refund sale', 'refund network sale', 'void'))::BIGINT AS flagged,
+       (count(*) FILTER (WHERE type IN ('refund sale', 'refund network sale', 'void')))::DOUBLE
+         / count(*) AS rate
+FROM ({_HEADERS}) WHERE type IS NOT NULL AND CashierName IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
+
+FUEL_PRICE_PER_UNIT_SQL = """
+SELECT site_id, Date, l.trlFuel.fuelProd.value AS FuelProductDesc,
+       sum(l.trlLineTot)::DOUBLE / sum(l.trlFuel.fuelVolume)::DOUBLE AS price, count(*)::BIGINT AS lines
+FROM (SELECT site_id, substr(trans.trHeader.date, 1, 10) AS Date, trans.type AS tranType,
+             unnest(trans.trLines.trLine) AS l FROM txn_docs)
+WHERE l.type = 'postFuel' AND tranType IN ('sale', 'network sale') AND l.trlLineTot IS NOT NULL
+  AND l.trlFuel.fuelVolume > 0 AND Date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+PAYMENT_MIX_SHARE_SQL = f"""
+SELECT site_id, Date, MopName, Count, Count::DOUBLE / sum(Count) OVER (PARTITION BY site_id, Date) AS share
+FROM (SELECT site_id, Date, MopName, count(*)::BIGINT AS Count FROM ({_PAYMENTS}) GROUP BY 1, 2, 3)
+"""
+
+HOURLY_TRANSACTION_COUNTS_SQL = r"""
+SELECT site_id, substr(trans.trHeader.date, 1, 10) AS Date,
+       CAST(substr(trans.trHeader.date, 12, 2) AS INTEGER) AS hour, count(*)::BIGINT AS txns
+FROM txn_docs
+WHERE regexp_full_match(trans.trHeader.date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}')
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_SITE_REACH_SQL = f"""
+SELECT CustCardNumber, count(DISTINCT site_id)::BIGINT AS sites, count(DISTINCT Date)::BIGINT AS days,
+       count(*)::BIGINT AS lines
+FROM ({_PAYMENTS}) WHERE CustCardNumber IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT site_id) >= 2
+"""
+
+BASKET_SIZE_BY_SITE_DAY_SQL = """
+SELECT site_id, Date, count(*)::BIGINT AS tickets, avg(lines)::DOUBLE AS avg_lines,
+       avg(units)::DOUBLE AS avg_units
+FROM (SELECT site_id, substr(trans.trHeader.date, 1, 10) AS Date,
+             coalesce(len(trans.trLines.trLine), 0) AS lines,
+             coalesce(list_sum([l.trlQty FOR l IN trans.trLines.trLine]), 0) AS units
+      FROM txn_docs WHERE trans.type IN ('sale', 'network sale'))
+GROUP BY 1, 2
+"""
+
+RECURRING_CUSTOMERS_BY_VISITS_SQL = f"""
+SELECT site_id, CustCardNumber, visits FROM (
+  SELECT site_id, CustCardNumber, count(DISTINCT _id)::BIGINT AS visits,
+         row_number() OVER (PARTITION BY site_id ORDER BY count(DISTINCT _id) DESC, CustCardNumber) AS rn
+  FROM ({_PAYMENTS}) WHERE CustCardNumber IS NOT NULL GROUP BY 1, 2)
+WHERE rn <= 10
+"""

@@ -31,9 +31,8 @@ def _explode_fields(
 ) -> DataFrame:
     """One row per element of ``array_path``: ``keep`` columns plus ``fields``.
 
-    ``fields`` maps an output name to a path inside the element. Positions
-    are kept with ``posexplode`` on a zipped array, so identical lines stay
-    separate rows.
+    ``fields`` maps an output name to a path inside the element. Each
+    element gives its own row, so identical lines stay separate rows.
     """
     parts = [F.col(f"{array_path}.{path}").alias(name) for name, path in fields.items()]
     zipped = F.arrays_zip(*parts).alias("_el")
@@ -194,3 +193,59 @@ def loyalty_lines(txns: DataFrame) -> DataFrame:
         F.col("d.programID").alias("LoyaltyProgram"),
         F.col("d.PPGTotDisc").alias("DiscAmount"),
     )
+
+
+_DOC = "site_id, _id, substr(trans.trHeader.date, 1, 10) AS Date"
+
+BUSINESS_DATE_SQL = f"SELECT _id, site_id, substr(trans.trHeader.date, 1, 10) AS Date FROM txn_docs"
+
+TRANSACTION_HEADERS_SQL = """
+SELECT _id, site_id, substr(trans.trHeader.date, 1, 10) AS Date, trans.type AS type,
+       trans.trHeader.cashier.value AS CashierName, trans.trHeader.duration AS WaitTime,
+       trans.trValue.trTotWTax AS trTotWTax
+FROM txn_docs
+"""
+
+_ITEM_LINES = f"""
+SELECT _id, site_id, Date, TxnNum, l.trlUPC AS UPCNum, l.trlDesc AS UPCDesc,
+       l.trlDept.number AS DeptNum, l.trlDept.value AS DeptDesc,
+       l.trlCat.number AS CatNum, l.trlCat.value AS CatDesc,
+       l.trlQty AS Qty, l.trlLineTot AS LineTot, l.type AS lineType, tranType
+FROM (SELECT {_DOC}, trans.trHeader.trTickNum.trSeq AS TxnNum, trans.type AS tranType,
+             unnest(trans.trLines.trLine) AS l FROM txn_docs)
+"""
+
+ITEM_LINES_SQL = _ITEM_LINES
+
+NON_REFUND_SALES_SQL = f"""
+SELECT * FROM ({_ITEM_LINES})
+WHERE tranType IS NOT NULL AND tranType NOT IN ('refund sale', 'refund network sale', 'void')
+"""
+
+NON_REFUND_SALES_AS_WRITTEN_SQL = f"SELECT * FROM ({_ITEM_LINES}) WHERE tranType IS NOT NULL"
+
+SALES_DATES_SQL = f"""
+SELECT DISTINCT site_id, Date FROM ({_ITEM_LINES}) ORDER BY site_id, Date NULLS FIRST
+"""
+
+FUEL_LINES_SQL = f"""
+SELECT _id, site_id, Date, tranType, l.trlFuel.fuelProd.value AS FuelProductDesc,
+       l.trlFuel.fuelVolume AS Volume, l.trlLineTot AS LineTot
+FROM (SELECT {_DOC}, trans.type AS tranType, unnest(trans.trLines.trLine) AS l FROM txn_docs)
+WHERE l.type = 'postFuel'
+"""
+
+PAYMENT_LINES_SQL = f"""
+SELECT _id, site_id, Date, tranType, p.trpPayCode.value AS MopName,
+       p.trpCardInfo.trpcCCName.value AS CardType, p.trpCardInfo.trpcEntryMeth AS EntryMethod,
+       p.trpCardInfo.trpcAccount AS CustCardNumber
+FROM (SELECT {_DOC}, trans.type AS tranType, unnest(trans.trPaylines.trPayline) AS p
+      FROM txn_docs)
+WHERE p.trpPayCode.value <> 'Change'
+"""
+
+LOYALTY_LINES_SQL = f"""
+SELECT _id, site_id, Date, d.programID AS LoyaltyProgram, d.PPGTotDisc AS DiscAmount
+FROM (SELECT _id, site_id, Date, unnest(l.trloPPGDisc) AS d
+      FROM (SELECT {_DOC}, unnest(trans.trLines.trLine) AS l FROM txn_docs))
+"""

@@ -175,3 +175,40 @@ def upc_description_variants(lines: DataFrame) -> DataFrame:
         F.count_distinct("_normal").alias("normal_descs"),
         F.sum("_lines").alias("lines"),
     )
+
+
+RESENT_TRANSACTIONS_SQL = """
+SELECT site_id, trans.trHeader.trTickNum.trSeq AS TxnNum, count(*)::BIGINT AS copies,
+       count(DISTINCT trans)::BIGINT AS distinct_versions, min(_id) AS first_id
+FROM txn_docs WHERE trans.trHeader.trTickNum.trSeq IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+TXN_VALIDATION_SUMMARY_SQL = r"""
+SELECT site_id, count(*)::BIGINT AS docs,
+  count(*) FILTER (WHERE trans.type IS NULL)::BIGINT AS null_type,
+  count(*) FILTER (WHERE trans.trHeader.date IS NULL
+    OR NOT regexp_full_match(substr(trans.trHeader.date, 1, 10), '\d{4}-\d{2}-\d{2}')
+    OR try_strptime(substr(trans.trHeader.date, 1, 10), '%Y-%m-%d') IS NULL)::BIGINT AS bad_date,
+  count(*) FILTER (WHERE trans.trHeader.trTickNum.trSeq IS NULL)::BIGINT AS null_ticket,
+  count(*) FILTER (WHERE coalesce(len(trans.trLines.trLine), 0) = 0)::BIGINT AS no_lines,
+  count(*) FILTER (WHERE coalesce(len(trans.trPaylines.trPayline), 0) = 0)::BIGINT AS no_payments,
+  count(*) FILTER (WHERE trans.trValue.trTotWTax IS NULL)::BIGINT AS null_total
+FROM txn_docs GROUP BY 1
+"""
+
+TICKET_SEQUENCE_GAPS_SQL = """
+SELECT site_id, register, prev + 1 AS gap_start, num - 1 AS gap_end FROM (
+  SELECT site_id, register, num, lag(num) OVER (PARTITION BY site_id, register ORDER BY num) AS prev
+  FROM (SELECT DISTINCT site_id, (trans.trHeader.trTickNum.trSeq // 10000000)::BIGINT AS register,
+               (trans.trHeader.trTickNum.trSeq % 10000000)::BIGINT AS num
+        FROM txn_docs WHERE trans.trHeader.trTickNum.trSeq IS NOT NULL))
+WHERE num - prev > 1
+"""
+
+CASHIER_NAME_VARIANTS_SQL = r"""
+SELECT site_id, upper(regexp_replace(c, '^\s+|\s+$', '', 'g')) AS normal_name,
+       count(DISTINCT c)::BIGINT AS spellings, count(*)::BIGINT AS documents
+FROM (SELECT site_id, trans.trHeader.cashier.value AS c FROM txn_docs)
+WHERE c IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT c) >= 2
+"""

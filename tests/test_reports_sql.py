@@ -1,4 +1,4 @@
-"""Every report with a SQL statement of its own gives the same rows in DuckDB."""
+"""Every query with a SQL statement of its own gives the same rows in DuckDB."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import os
 
 import pytest
 
+from forecourt.operators import insights as I
+from forecourt.operators import lines as L
+from forecourt.operators import quality as V
 from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
 from forecourt.plans import jobs
@@ -35,6 +38,28 @@ CHECKED = {
     "sales_by_entry_method": Q.SALES_BY_ENTRY_METHOD_SQL,
     "discounts_by_loyalty_program": Q.DISCOUNTS_BY_LOYALTY_PROGRAM_SQL,
     "recurring_customers": Q.RECURRING_CUSTOMERS_SQL,
+    "business_date": L.BUSINESS_DATE_SQL,
+    "transaction_headers": L.TRANSACTION_HEADERS_SQL,
+    "item_lines": L.ITEM_LINES_SQL,
+    "non_refund_sales": L.NON_REFUND_SALES_SQL,
+    "non_refund_sales_as_written": L.NON_REFUND_SALES_AS_WRITTEN_SQL,
+    "sales_dates": L.SALES_DATES_SQL,
+    "fuel_lines": L.FUEL_LINES_SQL,
+    "payment_lines": L.PAYMENT_LINES_SQL,
+    "loyalty_lines": L.LOYALTY_LINES_SQL,
+    "site_daily_summary": I.SITE_DAILY_SUMMARY_SQL,
+    "cashier_daily_activity": I.CASHIER_DAILY_ACTIVITY_SQL,
+    "refund_void_rate_by_cashier": I.REFUND_VOID_RATE_BY_CASHIER_SQL,
+    "fuel_price_per_unit": I.FUEL_PRICE_PER_UNIT_SQL,
+    "payment_mix_share": I.PAYMENT_MIX_SHARE_SQL,
+    "hourly_transaction_counts": I.HOURLY_TRANSACTION_COUNTS_SQL,
+    "customer_site_reach": I.CUSTOMER_SITE_REACH_SQL,
+    "basket_size_by_site_day": I.BASKET_SIZE_BY_SITE_DAY_SQL,
+    "recurring_customers_by_visits": I.RECURRING_CUSTOMERS_BY_VISITS_SQL,
+    "resent_transactions": V.RESENT_TRANSACTIONS_SQL,
+    "txn_validation_summary": V.TXN_VALIDATION_SUMMARY_SQL,
+    "ticket_sequence_gaps": V.TICKET_SEQUENCE_GAPS_SQL,
+    "cashier_name_variants": V.CASHIER_NAME_VARIANTS_SQL,
 }
 
 
