@@ -21,8 +21,14 @@ from forecourt.operators.topn import top_n_per_group
 from forecourt.schema import CHANGE_PAY_CODE, FUEL_LINE_TYPE, REFUND_TYPES, SALE_TYPES
 
 DAY = ["site_id", "Date"]
-ITEMS = F.col("trans.trLines.trLine")
-PAYS = F.col("trans.trPaylines.trPayline")
+
+
+def _items() -> Column:
+    return F.col("trans.trLines.trLine")
+
+
+def _pays() -> Column:
+    return F.col("trans.trPaylines.trPayline")
 
 
 def _array_sum(arr: Column, value, dtype: str) -> Column:
@@ -34,8 +40,8 @@ def _array_sum(arr: Column, value, dtype: str) -> Column:
 
 def site_daily_summary(txns: DataFrame) -> DataFrame:
     """Per site and day: tickets, mean amount, fuel sales, loyalty discounts, payment lines."""
-    fuel = F.filter(ITEMS, lambda l: l["type"] == F.lit(FUEL_LINE_TYPE))
-    discounts = F.flatten(F.filter(ITEMS.getField("trloPPGDisc"), lambda d: d.isNotNull()))
+    fuel = F.filter(_items(), lambda l: l["type"] == F.lit(FUEL_LINE_TYPE))
+    discounts = F.flatten(F.filter(_items().getField("trloPPGDisc"), lambda d: d.isNotNull()))
     per_doc = txns.select(
         "site_id",
         business_date().alias("Date"),
@@ -47,7 +53,7 @@ def site_daily_summary(txns: DataFrame) -> DataFrame:
         ),
         _array_sum(discounts, lambda d: d["PPGTotDisc"], "decimal(28,2)").alias("disc"),
         F.coalesce(
-            F.size(F.filter(PAYS, lambda p: p["trpPayCode"]["value"] != F.lit(CHANGE_PAY_CODE))),
+            F.size(F.filter(_pays(), lambda p: p["trpPayCode"]["value"] != F.lit(CHANGE_PAY_CODE))),
             F.lit(0),
         ).alias("pay_lines"),
     )
@@ -153,9 +159,9 @@ def basket_size_by_site_day(txns: DataFrame) -> DataFrame:
     per_ticket = txns.where(_is(F.col("trans.type"), SALE_TYPES)).select(
         "site_id",
         business_date().alias("Date"),
-        F.coalesce(F.size(ITEMS), F.lit(0)).alias("lines"),
+        F.coalesce(F.size(_items()), F.lit(0)).alias("lines"),
         F.coalesce(
-            _array_sum(ITEMS, lambda l: l["trlQty"], "decimal(28,3)"), F.lit(0)
+            _array_sum(_items(), lambda l: l["trlQty"], "decimal(28,3)"), F.lit(0)
         ).alias("units"),
     )
     # size() of a NULL array is -1 with legacy settings; count such tickets as 0.
