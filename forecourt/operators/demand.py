@@ -307,3 +307,25 @@ def demand_from_transactions(txns: DataFrame) -> DataFrame:
         weekday.alias("Day"),
         "IndoorCustCount",
     )
+
+
+DEMAND_FROM_TXN_DOCS_SQL = r"""
+WITH t AS (
+  SELECT site_id, substr(trans.trHeader.date, 1, 10) AS Date, trans,
+         coalesce(trans.trHeader.cashier.value <> 'OUTDOOR', TRUE) AS indoor
+  FROM txn_docs WHERE trans.type IN ('sale', 'network sale')),
+per_txn AS (
+  SELECT site_id, Date, indoor,
+         list_sum([l.trlQty FOR l IN trans.trLines.trLine IF l.type = 'plu']) AS qty,
+         list_sum([l.trlLineTot FOR l IN trans.trLines.trLine]) AS line_tot,
+         list_sum([d.PPGTotDisc FOR d IN flatten([coalesce(l.trloPPGDisc, []) FOR l IN trans.trLines.trLine])]) AS disc
+  FROM t WHERE Date IS NOT NULL)
+SELECT site_id, Date,
+       CAST(trunc(coalesce(sum(qty), 0)) AS BIGINT) AS QtySold,
+       100 * coalesce(sum(disc), 0)::DOUBLE / nullif(sum(line_tot)::DOUBLE, 0) AS Discount,
+       count(*)::BIGINT AS TotCustCount,
+       CASE WHEN regexp_full_match(Date, '\d{4}-\d{2}-\d{2}') AND try_strptime(Date, '%Y-%m-%d') IS NOT NULL
+            THEN dayname(try_strptime(Date, '%Y-%m-%d')) END AS Day,
+       count(*) FILTER (WHERE indoor)::BIGINT AS IndoorCustCount
+FROM per_txn GROUP BY 1, 2
+"""

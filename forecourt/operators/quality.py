@@ -212,3 +212,26 @@ SELECT site_id, upper(regexp_replace(c, '^\s+|\s+$', '', 'g')) AS normal_name,
 FROM (SELECT site_id, trans.trHeader.cashier.value AS c FROM txn_docs)
 WHERE c IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT c) >= 2
 """
+
+LATE_DOCUMENTS_SQL = r"""
+SELECT _id, site_id, Date, inserted_at, lag_seconds FROM (
+  SELECT _id, site_id, substr(trans.trHeader.date, 1, 10) AS Date,
+         make_timestamp(CAST(('0x' || substr(_id, 1, 8)) AS BIGINT) * 1000000) AS inserted_at,
+         epoch_us(make_timestamp(CAST(('0x' || substr(_id, 1, 8)) AS BIGINT) * 1000000))
+           - epoch_us(CAST(replace(trans.trHeader.date, 'Z', '+00:00') AS TIMESTAMPTZ)) AS lag_us,
+         floor(lag_us / 1000000)::BIGINT AS lag_seconds
+  FROM txn_docs
+  WHERE regexp_full_match(trans.trHeader.date,
+        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?([+-]\d{2}:\d{2}|Z)'))
+WHERE lag_us > 86400000000
+"""
+
+UPC_DESCRIPTION_VARIANTS_SQL = r"""
+SELECT lpad(l.trlUPC, 12, '0') AS upc, count(DISTINCT l.trlUPC)::BIGINT AS raw_codes,
+       count(DISTINCT l.trlDesc)::BIGINT AS raw_descs,
+       count(DISTINCT upper(trim(regexp_replace(nfc_normalize(l.trlDesc), '\s+', ' ', 'g'))))::BIGINT
+         AS normal_descs,
+       count(*)::BIGINT AS lines
+FROM (SELECT unnest(trans.trLines.trLine) AS l FROM txn_docs)
+WHERE l.trlUPC IS NOT NULL GROUP BY 1
+"""

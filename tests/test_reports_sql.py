@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from forecourt.operators import demand as D
 from forecourt.operators import insights as I
 from forecourt.operators import lines as L
 from forecourt.operators import quality as V
@@ -60,6 +61,9 @@ CHECKED = {
     "txn_validation_summary": V.TXN_VALIDATION_SUMMARY_SQL,
     "ticket_sequence_gaps": V.TICKET_SEQUENCE_GAPS_SQL,
     "cashier_name_variants": V.CASHIER_NAME_VARIANTS_SQL,
+    "late_documents": V.LATE_DOCUMENTS_SQL,
+    "upc_description_variants": V.UPC_DESCRIPTION_VARIANTS_SQL,
+    "demand_from_txn_docs": D.DEMAND_FROM_TXN_DOCS_SQL,
 }
 
 
