@@ -115,11 +115,14 @@ def txn_validation_summary(txns: DataFrame) -> DataFrame:
     )
 
 
-def ticket_sequence_gaps(txns: DataFrame) -> DataFrame:
+def ticket_sequence_gaps(txns: DataFrame, block: int = 100_000) -> DataFrame:
     """Runs of missing running numbers per site and register.
 
-    Distinct numbers are sorted within each (site, register) and compared with
-    their predecessor; each jump of more than one is a gap.
+    A busy register can hold a large share of all tickets, so its numbers
+    are not sorted in one task. They are split into fixed blocks of
+    ``block`` consecutive numbers: gaps inside a block come from a window
+    over that block alone, and gaps that cross block boundaries come from
+    each block's smallest and largest number, a few rows per block.
     """
     seq = F.col("trans.trHeader.trTickNum.trSeq")
     numbers = (
@@ -130,17 +133,26 @@ def ticket_sequence_gaps(txns: DataFrame) -> DataFrame:
             F.pmod(seq, F.lit(REGISTER_DIVISOR)).cast("bigint").alias("num"),
         )
         .distinct()
+        .withColumn("_block", F.floor(F.col("num") / block).cast("bigint"))
     )
-    w = Window.partitionBy("site_id", "register").orderBy("num")
-    return (
-        numbers.withColumn("_prev", F.lag("num").over(w))
-        .where(F.col("num") - F.col("_prev") > 1)
-        .select(
-            "site_id",
-            "register",
-            (F.col("_prev") + 1).alias("gap_start"),
-            (F.col("num") - 1).alias("gap_end"),
-        )
+    within = Window.partitionBy("site_id", "register", "_block").orderBy("num")
+    inner = numbers.withColumn("_prev", F.lag("num").over(within))
+    bounds = numbers.groupBy("site_id", "register", "_block").agg(
+        F.min("num").alias("_first"), F.max("num").alias("_last")
+    )
+    across = Window.partitionBy("site_id", "register").orderBy("_block")
+    outer = bounds.select(
+        "site_id",
+        "register",
+        F.col("_first").alias("num"),
+        F.lag("_last").over(across).alias("_prev"),
+    )
+    steps = inner.select("site_id", "register", "num", "_prev").unionByName(outer)
+    return steps.where(F.col("num") - F.col("_prev") > 1).select(
+        "site_id",
+        "register",
+        (F.col("_prev") + 1).alias("gap_start"),
+        (F.col("num") - 1).alias("gap_end"),
     )
 
 
