@@ -34,13 +34,14 @@ def _explode_fields(
     ``fields`` maps an output name to a path inside the element. Each
     element gives its own row, so identical lines stay separate rows.
     """
-    parts = [F.col(f"{array_path}.{path}").alias(name) for name, path in fields.items()]
-    zipped = F.arrays_zip(*parts).alias("_el")
-    exploded = txns.select(*keep, F.explode(zipped))
-    return exploded.select(
-        *[c for c in exploded.columns if c != "col"],
-        *[F.col(f"col.{name}").alias(name) for name in fields],
-    )
+    # Scalars are taken out of the document before the explode, so that the
+    # explode passes only flat columns through and the scan can prune the
+    # document down to the leaves used.
+    arrays = [F.col(f"{array_path}.{path}").alias(name) for name, path in fields.items()]
+    flat = txns.select(*keep, F.arrays_zip(*arrays).alias("_el"))
+    kept = [c for c in flat.columns if c != "_el"]
+    exploded = flat.select(*kept, F.explode("_el").alias("_line"))
+    return exploded.select(*kept, *[F.col(f"_line.{name}").alias(name) for name in fields])
 
 
 def business_dates(txns: DataFrame) -> DataFrame:
