@@ -114,7 +114,7 @@ def non_refund_sales(lines: DataFrame, exclude_types: Iterable[str] = REFUND_TYP
     """Item lines of transactions that have a type and are not refunds or voids.
 
     ``exclude_types=()`` keeps refunds and voids and drops only lines whose
-    transaction type is NULL, as the original job's filter did.
+    transaction type is NULL (the legacy refund filter).
     """
     t = F.col("tranType")
     cond = t.isNotNull()

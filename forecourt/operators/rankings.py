@@ -12,9 +12,9 @@ Ordering rules, for every list:
 * only groups that sold on that day appear, and lines without a date are left
   out (a date is what the list is for).
 
-``exclude_types=()`` together with ``split_by_qty=True`` reproduces the
-original job's lists, whose refund filter kept refunds and whose grouping also
-split a product's total by line quantity.
+``exclude_types=()`` together with ``split_by_qty=True`` gives the legacy
+definition of these lists, which kept refunds and voids and split a
+product's total into one group per line quantity.
 """
 
 from __future__ import annotations
