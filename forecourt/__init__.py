@@ -1,0 +1 @@
+"""Point-of-sale analytics for fuel and convenience store transactions, on Spark."""

@@ -28,13 +28,6 @@ def txn_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- flattening ------------------------------------------------------------
 
 
-def read_all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored document as ``_id, site_id, trans_json``."""
-    from forecourt.functions.columns import trans_json
-
-    return txn_docs(spark, data_dir).select("_id", "site_id", trans_json().alias("trans_json"))
-
-
 def business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.business_dates(txn_docs(spark, data_dir))
 
