@@ -56,3 +56,17 @@ def test_feed_outcomes_add_up(spark, sf_small):
     assert valid.count() == summary.get(VALID, 0)
     assert quarantine.count() == sum(v for k, v in summary.items() if k not in (VALID, "redelivery"))
     assert valid.select("feed_key").distinct().count() == valid.count()
+
+
+def test_lenient_alignment_agrees_with_strict_ingest_on_valid_messages(spark, sf_small):
+    from forecourt.functions.columns import trans_json
+    from forecourt.plans import jobs
+    from forecourt.sources.feed import align_feed_documents, ingest_feed
+
+    feed = jobs.txn_feed(spark, sf_small)
+    valid, _ = ingest_feed(feed)
+    strict = valid.select("feed_key", "_id", trans_json().alias("t"))
+    aligned = align_feed_documents(feed).select("feed_key", "_id", trans_json().alias("t")).distinct()
+    joined = strict.join(aligned, "feed_key")
+    assert joined.count() == strict.count()
+    assert joined.where(~strict["t"].eqNullSafe(aligned["t"])).count() == 0
