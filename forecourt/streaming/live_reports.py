@@ -185,16 +185,19 @@ def start_delta_log(
         session = batch.sparkSession
         valid, quarantine = ingest_feed(batch)
         valid = valid.persist()
-        quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-        pending = [
-            name for name in reports
-            if not path_exists(session, f"{delta_dir}/{name}/batch_id={batch_id}/_SUCCESS")
-        ]
-        if pending:
-            for name, delta in batch_deltas(session, store_root, valid, pending, buckets).items():
-                delta.write.mode("overwrite").parquet(f"{delta_dir}/{name}/batch_id={batch_id}")
-        merge_versions(session, store_root, valid, buckets)
-        valid.unpersist()
+        try:
+            quarantine.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            pending = [
+                name for name in reports
+                if not path_exists(session, f"{delta_dir}/{name}/batch_id={batch_id}/_SUCCESS")
+            ]
+            if pending:
+                deltas = batch_deltas(session, store_root, valid, pending, buckets)
+                for name, delta in deltas.items():
+                    delta.write.mode("overwrite").parquet(f"{delta_dir}/{name}/batch_id={batch_id}")
+            merge_versions(session, store_root, valid, buckets)
+        finally:
+            valid.unpersist()
 
     return (
         read_feed_stream(spark, source_dir, max_files_per_trigger)
