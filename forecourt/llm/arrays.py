@@ -18,6 +18,7 @@ BLOCK_BYTES = 1 << 18
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_IS = np.arange(256, dtype=np.uint8)
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
 
@@ -81,8 +82,8 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def words(block: Block, separator: np.ndarray = SPACE) -> Words:
-    """Splits a block at the bytes that ``separator`` marks; hashes ignore the case of A to Z."""
+def words(block: Block, separator: np.ndarray = SPACE, letters: np.ndarray = LOWER) -> Words:
+    """Splits a block at the bytes that ``separator`` marks, and hashes words after mapping their bytes by ``letters``."""
     data, offsets = block.data, block.offsets
     inside = ~separator[data]
     cuts = offsets[1:-1]
@@ -93,7 +94,7 @@ def words(block: Block, separator: np.ndarray = SPACE) -> Words:
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
     up, down = _POWERS.get(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER[data].astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    np.cumsum((letters[data].astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
     return Words(starts, ends, mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets))
 
 

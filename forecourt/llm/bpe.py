@@ -32,7 +32,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.tables import documents, rows_out
+from forecourt.llm.tables import documents, rows_out, shared_file
 
 #: How byte-level BPE files split text into pieces.
 PIECES = r" ?\p{L}+| ?\p{N}+|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -179,12 +179,6 @@ def coder(path: str) -> BytePairCoder:
     return BytePairCoder(path)
 
 
-def shared_file(spark: SparkSession, path: str) -> str:
-    """Sends a local file to all executors and returns the name to look it up by."""
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
-
-
 _DIGESTS = pa.schema([("id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
 

@@ -13,14 +13,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.llm.bpe import shared_file
-from forecourt.llm.tables import documents, key_runs, rows_out, saved
+from forecourt.llm.arrays import AS_IS, text_blocks, words
+from forecourt.llm.tables import documents, key_runs, rows_out, saved, shared_file
+from forecourt.llm.token_memo import TokenMemo
 
 #: Pieces that are packed together. The more there are, the fuller sequences get; at this many
 #: only the last sequence of each group has much room left.
 GROUP = 1 << 16
-#: Distinct words whose tokens a task remembers, and documents that it tokenises at a time.
-REMEMBERED, STEP = 400_000, 64
 
 _PIECE = pa.schema([("id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary())])
 _PLACE = pa.schema([*_PIECE][:5] + [pa.field("sequence", pa.int64()), pa.field("offset", pa.int64())])
@@ -28,49 +27,35 @@ _PIECE_DDL = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 _PLACE_DDL = "id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence bigint, offset bigint"
 
 
-class WordTokens:
-    """Token ids of texts for a vocabulary that never joins text across spaces and line ends.
-
-    Words repeat, so each distinct one is given to the tokenizers library once.
-    """
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {"": b""}
+@lru_cache(maxsize=2)
+def _memo(path: str) -> TokenMemo:
+    """Words' token ids for a vocabulary that never joins text across white space."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        new = [w for w in set().union(*split) if w not in known]
-        made = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-        if len(known) + len(made) <= REMEMBERED:
-            known.update(made)
-            return [b"".join(map(known.__getitem__, words)) for words in split]
-        return [b"".join([known[w] if w in known else made[w] for w in words]) for words in split]
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
+    def encode(words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-@lru_cache(maxsize=2)
-def _word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
+    return TokenMemo(encode)
 
 
 def _pieces(name: str, length: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, end, width = _word_tokens(SparkFiles.get(name)), end_id.to_bytes(4, "little"), 4 * length
+        memo, end, width = _memo(SparkFiles.get(name)), end_id.to_bytes(4, "little"), 4 * length
         for batch in batches:
-            for first in range(0, batch.num_rows, STEP):
-                part = batch.slice(first, STEP)
-                rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), own.encode([t or "" for t in part.column(1).to_pylist()]), strict=True):
-                    ids += end
-                    for k, at in enumerate(range(0, len(ids), width)):
-                        piece = ids[at : at + width]
+            docs = batch.column(0).to_pylist()
+            for block in text_blocks(batch.column(1)):
+                found = words(block, letters=AS_IS)
+                ids, bounds = memo.tokens(block, found.starts, found.ends, found.hashes)
+                data, ends, rows = ids.astype("<u4").tobytes(), (4 * bounds[found.bounds]).tolist(), []
+                for doc, a, b in zip(docs[block.first :], ends, ends[1:], strict=False):
+                    own = data[a:b] + end
+                    for k, at in enumerate(range(0, len(own), width)):
+                        piece = own[at : at + width]
                         rows.append((doc, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece if with_ids else None))
                 yield rows_out(_PIECE, **dict(zip(_PIECE.names, zip(*rows, strict=True), strict=True)))
 
