@@ -72,7 +72,10 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     ]
     hits = texts.select("blob", F.explode(F.array_compact(F.array(*pending))).alias("hit")).select("blob", "hit.*")
     places = match_positions(hits, ["blob", "rule_number"])
-    pick = lambda field: F.array(*[F.lit(getattr(r, field)) for r in rules])[F.col("rule_number")]
+
+    def pick(field: str) -> Column:
+        return F.array(*[F.lit(getattr(r, field)) for r in rules])[F.col("rule_number")]
+
     found = places.where(F.col("value") >= pick("least"))
     return found.select("blob", pick("name").alias("rule"), pick("version").alias("version"), "start", "end")
 
@@ -138,6 +141,9 @@ def listed(findings: Column) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in all documents: counts and places by rule, from a ledger that starts empty."""
     found = scan_versions(documents(spark, data_dir), new_work_dir(spark, "secret-ledger"))
-    count = lambda rule: F.size(F.filter("findings", lambda f: f.rule == rule)).cast("bigint").alias(f"n_{rule}")
+
+    def count(rule: str) -> Column:
+        return F.size(F.filter("findings", lambda f: f.rule == rule)).cast("bigint").alias(f"n_{rule}")
+
     base = F.filter("findings", lambda f: f.rule.isin(*BASE))
     return found.select("doc_id", *map(count, BASE), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
