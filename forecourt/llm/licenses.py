@@ -8,6 +8,8 @@ priority is suppressed. Only DataFrame operations are used.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,11 +108,24 @@ NOTICES = (
     (1, 0.8, None, r"(?:{name})"),
 )
 
-#: A text without any of these has no notice. White space and punctuation may stand between words.
-_GATE = r"(?i)licen[cs]e|spdx|cc0|rights[^a-z0-9]+reserved|public[^a-z0-9]+domain|creative[^a-z0-9]+commons|cc[^a-z0-9]+by"
-#: Characters between words; A to Z count as letters.
-_BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: One or more characters between words; A to Z count as letters. Java matches a list faster than ranges.
+_BETWEEN = "[" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
+
+
+def _may_have_notice(text: Column) -> Column:
+    """A quick check that no text with a notice fails."""
+
+    def check(lower: Column) -> Column:
+        some = [F.contains(lower, F.lit(x)) for x in ("licen", "spdx", "cc0", "reserved", "domain", "commons")]
+        return reduce(or_, some) | F.contains(lower, F.lit("cc")) & lower.rlike(r"cc[^a-z0-9]+by")
+
+    return let(ascii_lower(text), check)
+
+
+def count_words(text: Column) -> Column:
+    """Runs of letters, digits and characters beyond ASCII."""
+    parts = F.split(text, _BETWEEN, -1)
+    return let(parts, lambda p: F.size(p) - (p[0] == "").cast("int") - ((F.size(p) > 1) & (F.element_at(p, -1) == "")).cast("int"))
 
 
 class Rule(NamedTuple):
@@ -151,7 +166,7 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for i, r in enumerate(rules)
         ]
     )
-    some = docs.where(F.col(text_col).rlike(_GATE))
+    some = docs.where(_may_have_notice(F.col(text_col)))
     words = ascii_lower(F.regexp_replace(F.concat(F.lit(" "), text_col, F.lit(" ")), _BETWEEN, " "))
     tried = let(
         words,
@@ -195,7 +210,7 @@ def license_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         joined(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    counts = docs.select(id_col, F.regexp_count(F.coalesce(text_col, F.lit("")), F.lit(_WORD)).cast("bigint").alias("n_words"))
+    counts = docs.select(id_col, count_words(F.coalesce(text_col, F.lit(""))).cast("bigint").alias("n_words"))
     return counts.join(saved(found, "licenses"), id_col, "left").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
 
 

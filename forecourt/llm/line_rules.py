@@ -17,9 +17,8 @@ from forecourt.llm.tables import WHITE_SPACE, documents, saved
 SHARED_BY, LONGEST_LINE = 20, 200
 #: The least share of a document's characters that must be left, in percent.
 LEAST_LEFT = 30
-WINDOW = 5
 
-_SPACES = r"[\x20\x09-\x0D]+"
+_SPACES = r"[\x20\x09\x0A\x0B\x0C\x0D]+"
 
 
 def _words(text: Column) -> Column:
@@ -31,12 +30,19 @@ def line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(WHITE_SPACE)), r"[\s\d]+", " ")))
 
 
-def _covered(words: Column) -> Column:
-    """Words that lie in a run of ``WINDOW`` words that occurs at least twice."""
+def _runs(words: Column) -> Column:
+    """Hashes of all runs of five words, each made of two pairs and a word."""
     count = F.size(words)
-    runs = F.when(count < WINDOW, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), count - WINDOW), lambda i: F.xxhash64(*[words[i + k] for k in range(WINDOW)]))
-    )
+
+    def joined(a: Column, b: Column, by: int) -> Column:
+        return F.zip_with(a, F.slice(b, by + 1, count), lambda x, y: F.xxhash64(x, y))
+
+    runs = let(joined(words, words, 1), lambda pairs: joined(joined(pairs, pairs, 2), words, 4))
+    return F.when(count < 5, F.array().cast("array<bigint>")).otherwise(F.slice(runs, F.lit(1), count - 4))
+
+
+def _covered(words: Column) -> Column:
+    """Words that lie in a run of five words that occurs at least twice."""
 
     def places(runs: Column) -> Column:
         by_run = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("i"))))
@@ -44,10 +50,10 @@ def _covered(words: Column) -> Column:
         return let(by_run, lambda s: F.sort_array(F.transform(again(s), lambda x: x.i)))
 
     def total(at: Column) -> Column:
-        own = F.transform(at, lambda i, k: F.least(F.lit(WINDOW), F.coalesce(F.get(at, k + 1) - i, F.lit(WINDOW))))
+        own = F.transform(at, lambda i, k: F.least(F.lit(5), F.coalesce(F.get(at, k + 1) - i, F.lit(5))))
         return F.aggregate(own, F.lit(0).cast("bigint"), lambda a, b: a + b)
 
-    return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0).cast("bigint")).otherwise(let(places(r), total)))
+    return let(_runs(words), lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), F.lit(0).cast("bigint")).otherwise(let(places(r), total)))
 
 
 def text_statistics(text: Column) -> Column:
