@@ -1,7 +1,7 @@
 """Near-duplicate documents: an exact Jaccard join on word n-grams.
 
 Two documents link when their sets of n-grams ("shingles") have a Jaccard
-similarity of at least ``threshold``. Candidates come from prefixes: of two
+similarity of at least ``percent`` / 100. Candidates come from prefixes: of two
 similar sets, few members of one can be missing from the other, so beginnings
 of both sets in one common order must share something. The order puts rare
 shingles first. A rare shingle in a prefix is indexed by itself. Frequent
@@ -9,10 +9,11 @@ shingles, such as those of a passage on thousands of pages, are dealt into
 small groups and indexed two at a time; as a group can hold one shared shingle
 without sharing a pair, the prefix is extended by one shingle for each group.
 
-Documents found under one index entry are compared with the entry's leader, the
-document with the fewest rare shingles, and those that do not connect to it
-with all others there. Pairs are never listed: a task compares arrays and
-returns one link for each document that it connected.
+Documents found under one index entry are put in the order of their sets' sizes,
+and parted where two neighbours differ too much in size to be similar. Each part
+has its first document for a leader. The others are compared with it, and those
+that do not connect to it with all others there. Pairs are never listed: a task
+compares arrays and returns one link for each document that it connected.
 """
 
 from __future__ import annotations
@@ -36,14 +37,14 @@ FREQUENT, MOST_FREQUENT = 100, 1 << 18
 CHUNK = 1000
 _FLUSH = 1 << 21
 
-_PROFILE = pa.schema([("kind", pa.int8()), ("id", pa.int64()), ("key", pa.int64()), ("n", pa.int64())])
-_ENTRY = pa.schema([("entry", pa.int64()), ("rare", pa.int16()), ("set_id", pa.int64())])
+_PROFILE = pa.schema([("kind", pa.int8()), ("id", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("counts", pa.binary())])
+_ENTRY = pa.schema([("entry", pa.int64()), ("n", pa.int32()), ("set_id", pa.int64())])
 _PAIR = pa.schema([("leader", pa.int64()), ("set_id", pa.int64())])
 _SET = pa.schema([("node", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.binary())])
 _LINK = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("leader", pa.int64()), ("alone", pa.bool_())])
 _DDL = {
-    "profile": "kind byte, id bigint, key bigint, n bigint",
-    "entry": "entry bigint, rare smallint, set_id bigint",
+    "profile": "kind byte, id bigint, key bigint, n bigint, counts binary",
+    "entry": "entry bigint, n int, set_id bigint",
     "pair": "leader bigint, set_id bigint",
     "set": "node bigint, set_id bigint, shingles binary",
     "link": "a bigint, b bigint, leader bigint, alone boolean",
@@ -54,8 +55,43 @@ def _set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def bin_counts(shingles: np.ndarray) -> np.ndarray:
+    """How many members fall into each of some hash bins, of which there are nearly as many as members."""
+    bins = 1 << max(0, len(shingles).bit_length() - 1)
+    return np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins).astype(np.uint8)
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """False if two sets with these bin counts can't be similar: they share at most the smaller count of each bin."""
+    total = int(a.sum(dtype=np.int64)) + int(b.sum(dtype=np.int64))
+    if len(a) < len(b):
+        a, b = b, a
+    shared = int(np.minimum(a.reshape(-1, len(b)).sum(0, dtype=np.int64), b).sum())
+    return 100 * shared >= percent * (total - shared)
+
+
+def _possible(percent: int):
+    """Keeps the members of an entry that may be similar to another one; each entry's rows come together."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in key_runs(batches, ["leader"]):
+            leader, ids = rows["leader"][0].as_py(), rows["set_id"].to_pylist()
+            bins = [np.frombuffer(c.as_buffer(), np.uint8) for c in rows["counts"]]
+            start = ids.index(leader)
+            good = {i for i in range(len(ids)) if i != start and may_be_similar(bins[start], bins[i], percent)}
+            good |= {start} if good else set()
+            for i in range(len(ids)):
+                if i not in good:
+                    near = next((k for k in range(len(ids)) if k != i and may_be_similar(bins[i], bins[k], percent)), None)
+                    good |= {i, near} if near is not None else set()
+            if good:
+                yield rows_out(_PAIR, leader=[leader] * len(good), set_id=[ids[i] for i in sorted(good)])
+
+    return run
+
+
 def _profile(width: int):
-    """Each document's set id and size (kind 0), and shingles that repeat within a task's documents with their counts (kind 1)."""
+    """Each document's set id, size and bin counts (kind 0), and shingles that repeat within a task's documents with their counts (kind 1)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -63,20 +99,20 @@ def _profile(width: int):
         def repeated() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
             found, counts = found[counts > 1], counts[counts > 1]
-            return rows_out(_PROFILE, kind=np.ones(len(found), np.int8), id=np.zeros(len(found), np.int64), key=found.view(np.int64), n=counts)
+            return rows_out(_PROFILE, kind=np.ones(len(found), np.int8), id=np.zeros(len(found), np.int64), key=found.view(np.int64), n=counts, counts=[None] * len(found))
 
         size = 0
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            keys, counts = [0] * len(ids), [0] * len(ids)
+            keys, counts, bins = [0] * len(ids), [0] * len(ids), [b""] * len(ids)
             for i, shingles in shingle_sets(batch.column(1), width):
-                keys[i], counts[i] = _set_id(shingles), len(shingles)
+                keys[i], counts[i], bins[i] = _set_id(shingles), len(shingles), bin_counts(shingles).tobytes()
                 held.append(shingles)
                 size += len(shingles)
                 if size >= _FLUSH:
                     yield repeated()
                     held, size = [], 0
-            yield rows_out(_PROFILE, kind=[0] * len(ids), id=ids, key=keys, n=counts)
+            yield rows_out(_PROFILE, kind=[0] * len(ids), id=ids, key=keys, n=counts, counts=bins)
         if held:
             yield repeated()
 
@@ -88,11 +124,8 @@ def needed_overlap(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
-def entries_of(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Index entries of a set, and its rare members per mille.
-
-    ``shingles`` and ``frequent`` are sorted; ``order`` ranks the frequent ones.
-    """
+def entries_of(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, percent: int) -> np.ndarray:
+    """Index entries of a set. ``shingles`` and ``frequent`` are sorted; ``order`` ranks the frequent ones."""
     n = len(shingles)
     need = n - needed_overlap(n, percent) + 1
     place = np.searchsorted(frequent, shingles)
@@ -101,9 +134,8 @@ def entries_of(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, pe
         place[place == len(frequent)] = 0
         common = frequent[place] == shingles
     single = shingles[~common]
-    rare = len(single) * 1000 // n
     if len(single) >= need:
-        return single[:need], rare
+        return single[:need]
     need -= len(single)
     rest = shingles[common][np.argsort(order[place[common]], kind="stable")]
     out = [single]
@@ -121,7 +153,7 @@ def entries_of(shingles: np.ndarray, frequent: np.ndarray, order: np.ndarray, pe
             if not same.any():
                 break
             out.append(mix(token[:-step][same] * np.uint64(0x9E3779B97F4A7C15) + mix(token[step:][same] + np.uint64(groups))))
-    return np.concatenate(out), rare
+    return np.concatenate(out)
 
 
 def _entries(width: int, percent: int, frequent: np.ndarray, order: np.ndarray):
@@ -132,32 +164,38 @@ def _entries(width: int, percent: int, frequent: np.ndarray, order: np.ndarray):
             for _, shingles in shingle_sets(batch.column(0), width):
                 if len(shingles) and (key := _set_id(shingles)) not in seen:
                     seen.add(key)
-                    parts.append((*entries_of(shingles, frequent, order, percent), key))
+                    parts.append((entries_of(shingles, frequent, order, percent), len(shingles), key))
             if parts:
                 sizes = [len(p[0]) for p in parts]
                 yield rows_out(
                     _ENTRY,
                     entry=np.concatenate([p[0] for p in parts]).view(np.int64),
-                    rare=np.repeat(np.array([p[1] for p in parts], np.int16), sizes),
+                    n=np.repeat(np.array([p[1] for p in parts], np.int32), sizes),
                     set_id=np.repeat(np.array([p[2] for p in parts], np.int64), sizes),
                 )
 
     return run
 
 
-def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs each set under an entry with the entry's first set; rows come sorted by entry."""
-    last_entry = last_leader = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        entry, member = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-        new = np.r_[entry[0] != last_entry, entry[1:] != entry[:-1]]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(entry)), -1))
-        leader = np.where(first >= 0, member[first], last_leader if last_leader is not None else 0)
-        last_entry, last_leader = entry[-1], leader[-1]
-        pairs = np.unique(np.stack([leader, member], 1)[leader != member], axis=0)
-        yield rows_out(_PAIR, leader=pairs[:, 0], set_id=pairs[:, 1])
+def _leaders(percent: int):
+    """Pairs sets under an entry with the first of those near them in size; rows come sorted by entry and size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_entry = last_size = last_leader = 0
+        started = False
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            entry, size, member = (batch.column(i).to_numpy().astype(np.int64) for i in range(3))
+            new = (entry != np.r_[last_entry, entry[:-1]]) | (percent * size > 100 * np.r_[last_size, size[:-1]])
+            new[0] |= not started
+            first = np.maximum.accumulate(np.where(new, np.arange(len(entry)), -1))
+            leader = np.where(first >= 0, member[first], last_leader)
+            last_entry, last_size, last_leader, started = entry[-1], size[-1], leader[-1], True
+            pairs = np.unique(np.stack([leader, member], 1)[leader != member], axis=0)
+            yield rows_out(_PAIR, leader=pairs[:, 0], set_id=pairs[:, 1])
+
+    return run
 
 
 def _sets(width: int):
@@ -189,7 +227,8 @@ class _Compared:
 def _chunk_links(percent: int):
     """Connects the sets of each chunk with each other.
 
-    Every chunk has its entry's leader. Yields a link for each set to the
+    Every chunk of a split entry has its leader; where bin counts ruled the leader
+    out, the first set takes its place. Yields a link for each set to the
     smallest one that it is connected with, and whether it is apart from the leader.
     """
 
@@ -199,7 +238,7 @@ def _chunk_links(percent: int):
             if len(nodes) < 2:
                 continue
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["shingles"]]
-            start = int(np.flatnonzero(rows["set_id"].to_numpy() == rows["leader"][0].as_py())[0])
+            start = int(np.argmax(rows["set_id"].to_numpy() == rows["leader"][0].as_py()))
             compared = _Compared(sets)
             label = np.arange(len(nodes))
             label[compared.similar(sets[start], percent)] = start
@@ -254,24 +293,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     order[np.lexsort((frequent[by], n[by]))] = np.arange(len(by))
 
     entries = docs.select("text").mapInArrow(_entries(width, percent, frequent[by], order), _DDL["entry"])
-    led = entries.repartition("entry").sortWithinPartitions("entry", "rare", "set_id").mapInArrow(_leaders, _DDL["pair"])
+    led = entries.repartition("entry").sortWithinPartitions("entry", "n", "set_id").mapInArrow(_leaders(percent), _DDL["pair"])
     members = saved(led.distinct(), "shared-entries")
 
-    first = own.where("n > 0").groupBy("set_id").agg(F.min("id").alias("node"))
-    wanted = members.select("set_id").union(members.select("leader")).distinct()
-    texts = docs.join(first.join(wanted, "set_id"), F.col("id") == F.col("node")).select("node", "set_id", "text")
-    sets = saved(texts.mapInArrow(_sets(width), _DDL["set"]), "shared-sets")
-
-    parts = members.groupBy("leader").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
+    # Most documents that share an entry by chance are told apart by their bin counts alone.
+    parts = members.groupBy("leader").agg(F.ceil((F.count("*") + 1) / CHUNK).cast("int").alias("chunks"))
+    small = parts.where("chunks = 1").select("leader")
+    counts = profile.where("kind = 0").select(F.col("key").alias("set_id"), "counts").dropDuplicates(["set_id"])
+    own_and_leader = members.join(small, "leader").union(small.select("leader", F.col("leader").alias("set_id")))
+    checked = own_and_leader.join(counts, "set_id").repartition("leader").sortWithinPartitions("leader").mapInArrow(_possible(percent), _DDL["pair"])
+    parts = parts.where("chunks > 1")
     chunk = F.pmod(F.hash("set_id"), "chunks").alias("chunk")
-    placed = members.join(parts, "leader").select("leader", "set_id", chunk)
+    split = members.join(parts, "leader").select("leader", "set_id", chunk)
     each = parts.select("leader", F.col("leader").alias("set_id"), F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    compared = placed.union(each).join(sets, "set_id").repartition("leader", "chunk").sortWithinPartitions("leader", "chunk")
+    placed = saved(checked.withColumn("chunk", F.lit(0)).union(split).union(each), "compared-entries")
+
+    first = own.where("n > 0").groupBy("set_id").agg(F.min("id").alias("node"))
+    wanted = first.join(placed.select("set_id").distinct(), "set_id")
+    texts = docs.join(wanted, F.col("id") == F.col("node")).select("node", "set_id", "text")
+    sets = saved(texts.mapInArrow(_sets(width), _DDL["set"]), "compared-sets")
+    compared = placed.join(sets, "set_id").repartition("leader", "chunk").sortWithinPartitions("leader", "chunk")
     links = saved(compared.mapInArrow(_chunk_links(percent), _DDL["link"]), "links")
 
     # Sets apart from the leader of an entry with several chunks still have to meet the other chunks.
-    split = parts.where("chunks > 1")
-    apart = links.where("alone").select("leader", F.col("a").alias("node")).join(split, "leader").join(sets, "node")
+    apart = links.where("alone").select("leader", F.col("a").alias("node")).join(parts, "leader").join(sets, "node")
     found = links.select("a", "b")
     if not apart.isEmpty():
         asked = apart.groupBy("leader").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("asked"))
@@ -283,7 +328,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             "shingles",
             F.lit(True).alias("asks"),
         )
-        others = placed.join(asked, "leader").join(sets, "set_id").select(
+        others = split.join(asked, "leader").join(sets, "set_id").select(
             "leader",
             F.explode(F.sequence(F.lit(0), F.col("asked") - 1)).alias("part"),
             "chunk",
