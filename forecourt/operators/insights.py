@@ -53,7 +53,7 @@ def site_daily_summary(txns: DataFrame) -> DataFrame:
         ),
         _array_sum(discounts, lambda d: d["PPGTotDisc"], "decimal(28,2)").alias("disc"),
         F.coalesce(
-            F.size(F.filter(_pays(), lambda p: p["trpPayCode"]["value"] != F.lit(CHANGE_PAY_CODE))),
+            F.array_size(F.filter(_pays(), lambda p: p["trpPayCode"]["value"] != F.lit(CHANGE_PAY_CODE))),
             F.lit(0),
         ).alias("pay_lines"),
     )

@@ -178,7 +178,7 @@ def upc_description_variants(lines: DataFrame) -> DataFrame:
         lines.where(F.col("UPCNum").isNotNull())
         .groupBy("UPCNum", "UPCDesc")
         .agg(F.count(F.lit(1)).alias("_lines"))
-        .withColumn("upc", F.lpad("UPCNum", 12, "0"))
+        .withColumn("upc", F.when(F.length("UPCNum") < 12, F.lpad("UPCNum", 12, "0")).otherwise(F.col("UPCNum")))
         .withColumn("_normal", normal_description(F.col("UPCDesc")))
     )
     return pairs.groupBy("upc").agg(

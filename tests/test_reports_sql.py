@@ -14,7 +14,6 @@ from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
 from forecourt.plans import jobs
 from oracle import assert_same_rows
-from conftest import data_root
 
 CHECKED = {
     "sales_by_upc_top": R.SALES_BY_UPC_TOP_SQL,
@@ -69,16 +68,16 @@ CHECKED = {
 
 def _folders():
     out = ["sf0.001"]
-    if os.path.isdir(os.path.join(data_root(), "..", "odd")) or os.path.isdir(
-        os.path.join(data_root(), "odd")
+    if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd")) or os.path.isdir(
+        os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     ):
         out.append("odd")
     return out
 
 
 def _folder(name: str) -> str:
-    direct = os.path.join(data_root(), name)
-    return direct if os.path.isdir(direct) else os.path.join(data_root(), "..", name)
+    direct = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    return direct if os.path.isdir(direct) else os.path.join(os.environ["TEST_DATA_DIR"], "..", name)
 
 
 @pytest.mark.parametrize("folder", _folders())
