@@ -45,7 +45,7 @@ def exact_duplicates(
     by = ["hash"]
     if not groups.groupBy("hash").count().where("count > 1").isEmpty():
         by = ["hash", "text"]
-        groups = groups.join(texts.select(F.col("id").alias("keep_id"), "text"), "keep_id")
+        groups = groups.join(texts.select(F.col("id").alias("keep_id"), "text").distinct(), "keep_id")
     return texts.select("id", *by).join(groups, by).select(
         F.col("id").alias(id_col), "keep_id", "group_size", (F.col("id") == F.col("keep_id")).alias("kept"), "text_sha256"
     )

@@ -166,7 +166,7 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for i, r in enumerate(rules)
         ]
     )
-    some = docs.where(_may_have_notice(F.col(text_col)))
+    some = docs.select(id_col, text_col).where(_may_have_notice(F.col(text_col)))
     words = ascii_lower(F.regexp_replace(F.concat(F.lit(" "), text_col, F.lit(" ")), _BETWEEN, " "))
     tried = let(
         words,
@@ -175,7 +175,7 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             lambda r: F.struct(r.rule.alias("rule"), matches(text, r.pattern, _spaces).alias("found")),
         ),
     )
-    found = some.select(F.col(id_col).alias("id"), F.explode(tried).alias("r")).select("id", "r.*").where(F.size("found") > 1)
+    found = some.dropDuplicates([id_col]).select(F.col(id_col).alias("id"), F.explode(tried).alias("r")).select("id", "r.*").where(F.size("found") > 1)
     # The text begins with a space, so as many spaces as words stand before a word's own.
     places = match_positions(found, ["id", "rule"]).select("id", "rule", (F.col("start") - 1).alias("first_word"), (F.col("end") - 1).alias("last_word"))
     pick = lambda values: F.array(*map(F.lit, values))[F.col("rule")]
@@ -198,7 +198,7 @@ def license_summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of them start (null without any); ``base_labels``, theirs; ``labels``, those of
     all detections, both distinct, sorted and joined by commas; and ``score``, the
     confidence of the surest detection (0 without any). Null counts as the empty
-    text. Ids must be unique. Other columns are ignored.
+    text. Rows that share an id must be repeats. Other columns are ignored.
     """
     base = F.col("priority") < 0
     joined = lambda labels: F.array_join(F.array_sort(F.collect_set(labels)), ",")

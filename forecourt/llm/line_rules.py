@@ -44,9 +44,11 @@ def _runs(words: Column) -> Column:
 def _covered(words: Column) -> Column:
     """Words that lie in a run of five words that occurs at least twice."""
 
+    def again(s: Column) -> Column:
+        return F.filter(s, lambda x, k: (F.get(s, k - 1).run == x.run) | (F.get(s, k + 1).run == x.run))
+
     def places(runs: Column) -> Column:
         by_run = F.sort_array(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("i"))))
-        again = lambda s: F.filter(s, lambda x, k: (F.get(s, k - 1).run == x.run) | (F.get(s, k + 1).run == x.run))
         return let(by_run, lambda s: F.sort_array(F.transform(again(s), lambda x: x.i)))
 
     def total(at: Column) -> Column:
@@ -96,7 +98,7 @@ def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> tuple
     text = F.coalesce(text_col, F.lit(""))
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(host_col, F.lit("")).alias("host"), F.xxhash64(text).alias("content"), text_statistics(text).alias("s"))
     stats = saved(own.select("id", "host", "content", "s.*"), "text-statistics")
-    removed = _removed(stats)
+    removed = _removed(stats.dropDuplicates(["id"]))
     chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda a, x: a + x.chars)
     judged = stats.withColumn("chars", chars).drop("lines", "host", "content")
     judged = judged.join(removed.groupBy("id").agg(F.sum("chars").alias("removed_chars")), "id", "left").fillna(0, ["removed_chars"])
@@ -119,7 +121,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``LEAST_LEFT`` percent would be left.
 
     Null counts as the empty text, which fails; documents without a host share
-    one. Ids must be unique. Other columns are ignored.
+    one. Rows that share an id must be repeats. Other columns are ignored.
     """
     return _judged(docs, id_col, text_col, host_col)[0].drop("chars").withColumnRenamed("id", id_col)
 
@@ -127,11 +129,11 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
     """Drops rejected documents and removes shared lines from the others; all columns stay."""
     judged, removed = _judged(docs, id_col, text_col, host_col)
-    lines = removed.groupBy("id").agg(F.collect_set("hash").alias("_shared"))
-    kept = judged.where("kept").select("id").join(lines, "id", "left").withColumnRenamed("id", "_id")
-    left = F.filter(F.split(text_col, "\n", -1), lambda x: (F.length(x) > LONGEST_LINE) | ~F.array_contains("_shared", line_hash(x)))
-    text = F.when(F.col("_shared").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return docs.join(kept, F.col(id_col) == F.col("_id")).withColumn(text_col, text).select(*docs.columns)
+    lines = removed.groupBy("id").agg(F.collect_set("hash").alias("_shared_lines"))
+    kept = judged.where("kept").select("id").join(lines, "id", "left").withColumnRenamed("id", "_kept_id")
+    left = F.filter(F.split(text_col, "\n", -1), lambda x: (F.length(x) > LONGEST_LINE) | ~F.array_contains("_shared_lines", line_hash(x)))
+    text = F.when(F.col("_shared_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
+    return docs.join(kept, F.col(id_col) == F.col("_kept_id")).withColumn(text_col, text).select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

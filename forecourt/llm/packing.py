@@ -177,10 +177,10 @@ def pack_documents(
 def packed_sequences(
     docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The packed sequences themselves: ``sequence_id``, ``doc_ids`` in order, and ``token_ids`` of at most ``length`` tokens."""
+    """The packed sequences themselves, where rows that share an id must be repeats: ``sequence_id``, ``doc_ids`` in order, and ``token_ids`` of at most ``length`` tokens."""
     pieces = saved(token_pieces(docs, vocabulary, length, end_id, id_col, text_col, True), "token-pieces")
     places = _placed(pieces, length).select("id", "piece", "sequence", "offset")
-    parts = places.join(pieces.select("id", "piece", "ids"), ["id", "piece"])
+    parts = places.join(pieces.select("id", "piece", "ids").dropDuplicates(["id", "piece"]), ["id", "piece"])
     rows = parts.repartition("sequence").sortWithinPartitions("sequence", "offset").select("sequence", "id", "ids")
     return rows.mapInArrow(_joined, "sequence_id bigint, doc_ids array<bigint>, token_ids array<int>")
 

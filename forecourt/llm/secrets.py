@@ -123,13 +123,13 @@ def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_co
     each = found.select(id_col, F.explode("findings").alias("f")).select(id_col, "f.start", "f.end")
     earlier = Window.partitionBy(id_col).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     cuts = each.withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0))).where(F.col("end") > F.col("after"))
-    cuts = cuts.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start", "end", "after"))).alias("_cuts"))
+    cuts = cuts.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start", "end", "after"))).alias("_secret_spans"))
     kept = F.transform(
-        "_cuts",
+        "_secret_spans",
         lambda c: F.when(c.start >= c.after, F.concat(F.substring(F.col(text_col), (c.after + 1).cast("int"), (c.start - c.after).cast("int")), F.lit(mark))).otherwise(""),
     )
-    rest = F.substring(F.col(text_col), (F.element_at("_cuts", -1).end + 1).cast("int"), F.length(text_col))
-    text = F.when(F.col("_cuts").isNull(), F.col(text_col)).otherwise(F.concat(F.array_join(kept, ""), rest))
+    rest = F.substring(F.col(text_col), (F.element_at("_secret_spans", -1).end + 1).cast("int"), F.length(text_col))
+    text = F.when(F.col("_secret_spans").isNull(), F.col(text_col)).otherwise(F.concat(F.array_join(kept, ""), rest))
     return docs.join(cuts, id_col, "left").withColumn(text_col, text).select(*docs.columns)
 
 
