@@ -253,7 +253,7 @@ def _chunk_links(percent: int):
 
 
 def _block_links(percent: int):
-    """Compares a block's ``asks`` rows with all its other rows, and links each with the smallest node that it matches."""
+    """Compares a block's ``asks`` rows with all its rows, and links each row with the smallest one that it is then connected with."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in key_runs(batches, ["leader", "part", "chunk"]):
@@ -262,8 +262,14 @@ def _block_links(percent: int):
             if asks.all() or not asks.any():
                 continue
             compared = _Compared(sets)
-            links = [(nodes[i], x) for i in np.flatnonzero(asks) for x in nodes[compared.similar(sets[i], percent)]]
-            a, b = (np.array(x, np.int64) for x in zip(*links, strict=True))
+            label = np.arange(len(nodes))
+            for i in np.flatnonzero(asks):
+                near = label[compared.similar(sets[i], percent)]
+                label[np.isin(label, near)] = near.min()
+            least = np.full(len(nodes), np.iinfo(np.int64).max)
+            np.minimum.at(least, label, nodes)
+            linked = nodes != least[label]
+            a, b = nodes[linked], least[label][linked]
             yield rows_out(_LINK, a=a, b=b, leader=np.zeros(len(a), np.int64), alone=np.zeros(len(a), bool))
 
     return run

@@ -43,6 +43,12 @@ def _memo(path: str) -> TokenMemo:
     return TokenMemo(encode)
 
 
+def _short(ids: bytes) -> bytes:
+    """The same ids in two bytes each, if they fit."""
+    numbers = np.frombuffer(ids, "<u4")
+    return numbers.astype("<u2").tobytes() if numbers.max() < 1 << 16 else ids
+
+
 def _pieces(name: str, length: int, end_id: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, end, width = _memo(SparkFiles.get(name)), end_id.to_bytes(4, "little"), 4 * length
@@ -56,7 +62,7 @@ def _pieces(name: str, length: int, end_id: int, with_ids: bool):
                     own = data[a:b] + end
                     for k, at in enumerate(range(0, len(own), width)):
                         piece = own[at : at + width]
-                        rows.append((doc, k, at // 4, len(piece) // 4, zlib.crc32(piece), piece if with_ids else None))
+                        rows.append((doc, k, at // 4, len(piece) // 4, zlib.crc32(piece), _short(piece) if with_ids else None))
                 yield rows_out(_PIECE, **dict(zip(_PIECE.names, zip(*rows, strict=True), strict=True)))
 
     return run
@@ -179,16 +185,17 @@ def packed_sequences(
 ) -> DataFrame:
     """The packed sequences themselves, where rows that share an id must be repeats: ``sequence_id``, ``doc_ids`` in order, and ``token_ids`` of at most ``length`` tokens."""
     pieces = saved(token_pieces(docs, vocabulary, length, end_id, id_col, text_col, True), "token-pieces")
-    places = _placed(pieces, length).select("id", "piece", "sequence", "offset")
+    places = _placed(pieces, length).select("id", "piece", "length", "sequence", "offset")
     parts = places.join(pieces.select("id", "piece", "ids").dropDuplicates(["id", "piece"]), ["id", "piece"])
-    rows = parts.repartition("sequence").sortWithinPartitions("sequence", "offset").select("sequence", "id", "ids")
+    rows = parts.repartition("sequence").sortWithinPartitions("sequence", "offset").select("sequence", "id", "length", "ids")
     return rows.mapInArrow(_joined, "sequence_id bigint, doc_ids array<bigint>, token_ids array<int>")
 
 
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([("sequence_id", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("token_ids", pa.list_(pa.int32()))])
     for rows in key_runs(batches, ["sequence"]):
-        ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), "<i4")
+        parts = zip(rows["ids"].to_pylist(), rows["length"].to_pylist(), strict=True)
+        ids = np.concatenate([np.frombuffer(x, f"<u{len(x) // n}") for x, n in parts]).astype(np.int32)
         yield rows_out(schema, sequence_id=[rows["sequence"][0].as_py()], doc_ids=[rows["id"].to_pylist()], token_ids=[ids])
 
 
