@@ -10,7 +10,7 @@ from forecourt.llm.tables import saved
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Hangs each node's larger (or other) neighbours onto its smallest neighbour or itself."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     near = both if larger else both.where("b < a")
     least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     moved = near.where("b > a") if larger else near
@@ -31,11 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each turn re-hangs neighbours onto smaller nodes until only stars are left,
     which takes about the logarithm of the longest path. Edge tables stay
     distributed, and a turn never has more edges than nodes and earlier edges.
+    Each step refers to its edges several times, so they are always written first.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
+    edges, state = saved(edges, "edges"), None
     while True:
-        edges = saved(_star(_star(edges, larger=True), larger=False), "components")
+        edges = saved(_star(edges, larger=True), "components")
+        edges = saved(_star(edges, larger=False), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
