@@ -16,13 +16,17 @@ from forecourt.operators.lines import item_lines, non_refund_sales, payment_line
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_cards_daily(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per site and day, the estimated number of distinct paying card accounts (HyperLogLog++)."""
+def approx_distinct_cards_daily(txns: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per site and day, the estimated number of distinct paying card accounts.
+
+    The sketches start small and grow with the cards they have seen. The standard
+    error is about ``1 / sqrt(2 ** log2_buckets)``, under 1% by default.
+    """
     return (
         payment_lines(txns)
         .where(F.col("CustCardNumber").isNotNull())
         .groupBy("site_id", "Date")
-        .agg(F.approx_count_distinct("CustCardNumber", rsd).alias("cards"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("CustCardNumber"), log2_buckets)).alias("cards"))
     )
 
 
