@@ -27,15 +27,15 @@ def trans_json(trans_col: Column | str = "trans") -> Column:
     return F.to_json(c, {"ignoreNullFields": "false"})
 
 
-def split_bucket(*key_cols: Column | str) -> Column:
-    """Unsigned value of the first 8 hex digits of MD5(key1 || '|' || key2 ...).
+def split_bucket(*key_cols: Column | str, first_digit: int = 1) -> Column:
+    """Unsigned value of 8 hex digits of MD5(key1 || '|' || key2 ...), from ``first_digit`` on.
 
     A key hash gives a split that does not depend on partitioning or run, and
     that other engines can reproduce.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in key_cols]
     digest = F.md5(F.concat_ws("|", *cols))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, first_digit, 8), 16, 10).cast("bigint")
 
 
 def is_iso_date(text: Column) -> Column:
@@ -43,6 +43,16 @@ def is_iso_date(text: Column) -> Column:
     return text.rlike(r"^\d{4}-\d{2}-\d{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
 
 
+def iso_date(text: Column) -> Column:
+    """``text`` as a date when it is a real one written as YYYY-MM-DD, else NULL."""
+    return F.when(is_iso_date(text), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def padded_code(code: Column, width: int = 12) -> Column:
+    """A product code with the leading zeros that some registers drop; longer codes stay whole."""
+    return F.when(F.length(code) < width, F.lpad(code, width, "0")).otherwise(code)
+
+
 def safe_mean(total: Column, count: Column) -> Column:
     """``total / count`` as a double, NULL when the count is zero."""
     return F.try_divide(total.cast("double"), count.cast("double"))

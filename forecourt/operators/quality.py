@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.columns import business_date, is_iso_date, trans_json
+from forecourt.functions.columns import business_date, is_iso_date, padded_code, trans_json
 from forecourt.functions.text import normal_description, trimmed_upper
 
 # Header dates that carry a zone: local time with an offset, or UTC with Z.
@@ -178,7 +178,7 @@ def upc_description_variants(lines: DataFrame) -> DataFrame:
         lines.where(F.col("UPCNum").isNotNull())
         .groupBy("UPCNum", "UPCDesc")
         .agg(F.count(F.lit(1)).alias("_lines"))
-        .withColumn("upc", F.when(F.length("UPCNum") < 12, F.lpad("UPCNum", 12, "0")).otherwise(F.col("UPCNum")))
+        .withColumn("upc", padded_code(F.col("UPCNum")))
         .withColumn("_normal", normal_description(F.col("UPCDesc")))
     )
     return pairs.groupBy("upc").agg(

@@ -368,6 +368,37 @@ def recurring_customers_by_visits(spark: SparkSession, data_dir: str) -> DataFra
     return insights.recurring_customers_by_visits(txn_docs(spark, data_dir))
 
 
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import products
+
+    return products.product_catalog(txn_docs(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import products
+
+    return products.products_bought_together(txn_docs(spark, data_dir))
+
+
+def monthly_department_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import trends
+
+    return trends.monthly_department_sales(txn_docs(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import trends
+
+    return trends.customer_retention(txn_docs(spark, data_dir))
+
+
+def site_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import trends
+
+    sites = spark.read.parquet(table_path(data_dir, "sites"))
+    return trends.site_reporting_gaps(sites, txn_docs(spark, data_dir))
+
+
 # -- approximate statistics -------------------------------------------------------------
 
 

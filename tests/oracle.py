@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -33,6 +34,8 @@ def _norm(v):
         return v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime.combine(v, datetime.time())
     return v
 
 

@@ -10,8 +10,10 @@ from forecourt.operators import demand as D
 from forecourt.operators import insights as I
 from forecourt.operators import lines as L
 from forecourt.operators import quality as V
+from forecourt.operators import products as P
 from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
+from forecourt.operators import trends as T
 from forecourt.plans import jobs
 from oracle import assert_same_rows
 
@@ -63,6 +65,11 @@ CHECKED = {
     "late_documents": V.LATE_DOCUMENTS_SQL,
     "upc_description_variants": V.UPC_DESCRIPTION_VARIANTS_SQL,
     "demand_from_txn_docs": D.DEMAND_FROM_TXN_DOCS_SQL,
+    "product_catalog": P.PRODUCT_CATALOG_SQL,
+    "products_bought_together": P.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "monthly_department_sales": T.MONTHLY_DEPARTMENT_SALES_SQL,
+    "customer_retention": T.CUSTOMER_RETENTION_SQL,
+    "site_reporting_gaps": T.SITE_REPORTING_GAPS_SQL,
 }
 
 
