@@ -246,6 +246,50 @@ def elastic_net_coefficients(train: DataFrame, reg: float = 0.1, alpha: float =
     return train.sparkSession.createDataFrame([[float(v) for v in beta]], schema)
 
 
+def validation_flag(train_weight: float = 0.8, validation_weight: float = 0.2) -> Column:
+    """True for the validation share of the rows, by the key digits that the holdout split leaves unused."""
+    share = train_weight / (train_weight + validation_weight)
+    return split_bucket("site_id", "Date", first_digit=9) / F.lit(2.0**32) >= share
+
+
+def solve_ridge(stats: pd.Series, penalty: float) -> np.ndarray:
+    """Minimise (1/2N)|y - b0 - Xb|^2 + penalty/2*|b|^2 from the Gram sums, b0 unpenalised."""
+    xx, xy = _unpack(stats)
+    n = xx[0, 0]
+    ridge = n * penalty * np.diag([0.0] + [1.0] * (len(xy) - 1))
+    return np.linalg.lstsq(xx + ridge, xy, rcond=None)[0]
+
+
+def select_demand_model(
+    features: DataFrame, penalties: Sequence[float] = (0.1, 1.0, 10.0), weights: tuple[float, float] = (0.8, 0.2)
+) -> DataFrame:
+    """Choose the ridge penalty with the smallest validation error, and measure it on the holdout.
+
+    One pass sums up the training rows for all penalties, and another one
+    measures all models, so the number of penalties adds no passes.
+    """
+    schema = "penalty double, validation_rmse double, chosen boolean, holdout_rmse double"
+    spark = features.sparkSession
+    split = features.withColumn("validation", ~F.col("holdout") & validation_flag(*weights))
+    stats = gram_statistics(split.where(~F.col("holdout") & ~F.col("validation"))).toPandas().iloc[0]
+    if stats["rows"] == 0:
+        return spark.createDataFrame([], schema)
+    errors = []
+    for i, penalty in enumerate(penalties):
+        b = [float(v) for v in solve_ridge(stats, penalty)]
+        miss = F.col("label") - sum((F.lit(w) * F.col(c) for w, c in zip(b[1:], FEATURE_COLS)), F.lit(b[0]))
+        for part in ("validation", "holdout"):
+            errors.append(F.sqrt(F.avg(F.when(F.col(part), miss * miss))).alias(f"{part}_{i}"))
+    measured = split.agg(*errors).first()
+    found = [(measured[f"validation_{i}"], -p, i) for i, p in enumerate(penalties) if measured[f"validation_{i}"] is not None]
+    best = min(found)[2] if found else None
+    rows = [
+        (float(p), measured[f"validation_{i}"], i == best, measured[f"holdout_{i}"] if i == best else None)
+        for i, p in enumerate(penalties)
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
 # -- demand observations derived from transactions -------------------------------
 
 

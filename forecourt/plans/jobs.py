@@ -173,6 +173,17 @@ def run_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run(txn_docs(spark, data_dir), new_work_dir(spark, "site-reports"))
 
 
+def one_site_report_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fifteen reports of the site with the most documents; all their values back."""
+    from forecourt.plans.site_reports import site_report_book
+    from forecourt.session import new_work_dir
+
+    txns = txn_docs(spark, data_dir)
+    busiest = txns.groupBy("site_id").count().orderBy(F.desc("count"), "site_id").first()
+    site_id = busiest["site_id"] if busiest else "none"
+    return site_report_book(txns, new_work_dir(spark, "site-report-book"), site_id)
+
+
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the daily count report per site twice in a row and read back what is stored."""
     from forecourt.session import new_work_dir
@@ -252,6 +263,12 @@ def demand_model_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.elastic_net_coefficients(train, reg=0.1, alpha=0.5)
 
 
+def demand_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import demand as D
+
+    return D.select_demand_model(_demand_features(spark, data_dir))
+
+
 def demand_from_txn_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     from forecourt.operators import demand as D
 
@@ -491,6 +508,48 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_store(spark, root).select("_id", "site_id", trans_json().alias("trans_json"))
 
 
+def document_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators.feed_changes import document_change_history as history
+    from forecourt.session import new_work_dir
+    from forecourt.sources.feed import ingest_feed
+
+    # Written once, since validating a message costs more than reading it back.
+    valid, _ = ingest_feed(txn_feed(spark, data_dir))
+    path = new_work_dir(spark, "valid-messages")
+    valid.write.parquet(path)
+    return history(txn_docs(spark, data_dir), spark.read.schema(valid.schema).parquet(path))
+
+
+def discover_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import feed_changes
+
+    return feed_changes.discover_feed_schema(txn_feed(spark, data_dir))
+
+
+def pseudonymised_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the transactions without card accounts, and show its contents.
+
+    The secret comes from the environment variable ``PSEUDONYM_SECRET``. Without
+    it, the copy gets a random one, and its tokens match no other copy's.
+    """
+    import os
+    import secrets
+
+    from forecourt.functions.columns import trans_json
+    from forecourt.operators.pseudonyms import ACCOUNTS, pseudonymise, with_accounts
+    from forecourt.session import new_work_dir
+
+    secret = os.environ.get("PSEUDONYM_SECRET", "").encode() or secrets.token_bytes(32)
+    path = new_work_dir(spark, "pseudonymised-transactions")
+    pseudonymise(txn_docs(spark, data_dir), secret).write.parquet(path)
+    return read_transactions(spark, path).select(
+        "_id",
+        "site_id",
+        trans_json(with_accounts(lambda i: F.lit(None).cast("string"))).alias("trans_json"),
+        F.to_json(F.col(ACCOUNTS)).alias("tokens_json"),
+    )
+
+
 def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the site reports, merge the feed, then rewrite only the groups it touched."""
     from forecourt.plans.feed_merge import (

@@ -106,3 +106,26 @@ def test_per_site_models(observations):
         assert r.train_rows == len(y)
         assert np.allclose(x @ np.array([r.intercept, r.c_discount, r.c_totcust, r.c_dayval, r.c_indoor]),
                            x @ want, rtol=1e-6, atol=1e-6)
+
+
+def test_chosen_model_minimises_the_ridge_objective(observations):
+    feats, _ = _train(observations)
+    rows = D.select_demand_model(feats).collect()
+    pdf = feats.withColumn("validation", D.validation_flag()).toPandas()
+    x, y = pdf[list(D.FEATURE_COLS)].to_numpy(), pdf["label"].to_numpy()
+    hold = pdf["holdout"].to_numpy()
+    check = pdf["validation"].to_numpy() & ~hold
+    train = ~hold & ~check
+    assert 0.1 < check.sum() / (~hold).sum() < 0.3
+    errors = {}
+    for r in rows:
+        xc, yc = x[train] - x[train].mean(0), y[train] - y[train].mean()
+        b = np.linalg.solve(xc.T @ xc / len(yc) + r.penalty * np.eye(4), xc.T @ yc / len(yc))
+        miss = y - y[train].mean() - (x - x[train].mean(0)) @ b
+        errors[r.penalty] = np.sqrt((miss[check] ** 2).mean())
+        assert r.validation_rmse == pytest.approx(errors[r.penalty], rel=1e-6)
+        assert (r.holdout_rmse is not None) == r.chosen
+        if r.chosen:
+            assert r.holdout_rmse == pytest.approx(np.sqrt((miss[hold] ** 2).mean()), rel=1e-6)
+    assert [r.penalty for r in rows if r.chosen] == [min(errors, key=errors.get)]
+    assert D.select_demand_model(feats.limit(0)).count() == 0
