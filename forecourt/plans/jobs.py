@@ -504,7 +504,7 @@ def feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "txn-store")
     create_store(txn_docs(spark, data_dir), root)
     valid, _ = ingest_feed(txn_feed(spark, data_dir))
-    merge_versions(spark, root, valid)
+    merge_versions(root, valid)
     return read_store(spark, root).select("_id", "site_id", trans_json().alias("trans_json"))
 
 
@@ -570,7 +570,7 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run_site_reports(txns, reports)
     valid, _ = ingest_feed(txn_feed(spark, data_dir))
     touched = touched_groups(pending_changes(spark, store, valid)).checkpoint(eager=True)
-    merge_versions(spark, store, valid)
+    merge_versions(store, valid)
     refresh_reports(spark, store, reports, touched)
     schemas = {name: df.schema for name, df in report_frames(txns, persist=False)[0].items()}
     return saved_row_counts(spark, reports, {n: schemas[n] for n in COLLECTIONS})

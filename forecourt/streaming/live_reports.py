@@ -6,8 +6,7 @@ replaces a document, the report changes by the new version's contribution
 minus the old version's. Two streaming queries keep them:
 
 1. **Delta log.** Each feed micro-batch looks up the stored versions of its
-   ids (only the buckets they hash to), writes the batch's signed
-   contributions per report group to ``{delta_dir}/{report}/batch_id=<n>``,
+   ids, writes the batch's signed contributions per report group to ``{delta_dir}/{report}/batch_id=<n>``,
    and merges the new versions into the store. The delta is written once
    per batch id and before the merge, so a replayed batch neither loses nor
    repeats it; the merge is version-aware and idempotent.
@@ -31,10 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators import lines as L
 from forecourt.plans.feed_merge import (
-    DEFAULT_BUCKETS,
     incoming_versions,
     merge_versions,
-    read_store,
+    stored_versions,
     version_order,
 )
 from forecourt.session import path_exists
@@ -147,12 +145,11 @@ def _signed(report: LiveReport, docs: DataFrame, negate: bool) -> DataFrame:
 
 
 def batch_deltas(
-    spark: SparkSession, store_root: str, valid: DataFrame, names: Iterable[str], buckets: int
+    spark: SparkSession, store_root: str, valid: DataFrame, names: Iterable[str]
 ) -> dict[str, DataFrame]:
     """Per report: the change of each group's sums that merging ``valid`` will make."""
-    incoming = incoming_versions(valid, buckets)
-    touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-    stored = read_store(spark, store_root).where(F.col("_bucket").isin(touched or [-1]))
+    incoming = incoming_versions(valid)
+    stored = stored_versions(spark, store_root, incoming)
     old = stored.join(incoming.select("_id", version_order().alias("_new")), "_id")
     old = old.where(version_order() < F.col("_new")).select("_id", "site_id", "trans")
     newer = incoming.join(
@@ -175,7 +172,6 @@ def start_delta_log(
     quarantine_dir: str,
     checkpoint_dir: str,
     names: Iterable[str],
-    buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int = 1,
 ) -> StreamingQuery:
     """Feed stream → per-batch signed contributions (written once) → merge into the store."""
@@ -192,10 +188,10 @@ def start_delta_log(
                 if not path_exists(session, f"{delta_dir}/{name}/batch_id={batch_id}/_SUCCESS")
             ]
             if pending:
-                deltas = batch_deltas(session, store_root, valid, pending, buckets)
+                deltas = batch_deltas(session, store_root, valid, pending)
                 for name, delta in deltas.items():
                     delta.write.mode("overwrite").parquet(f"{delta_dir}/{name}/batch_id={batch_id}")
-            merge_versions(session, store_root, valid, buckets)
+            merge_versions(store_root, valid)
         finally:
             valid.unpersist()
 
