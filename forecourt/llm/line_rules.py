@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from forecourt.llm.spans import let
 from forecourt.llm.tables import WHITE_SPACE, documents, saved
 
-#: A line is furniture from so many different texts of a host on. Longer lines are content, however often they occur.
-SHARED_BY, LONGEST_LINE = 20, 200
+#: A line is furniture if this share of a host's different texts have it, in percent, and at least so many texts.
+SHARED_PERCENT, FEWEST_TEXTS = 5, 5
+#: Longer lines are content, however often they occur.
+LONGEST_LINE = 200
 #: The least share of a document's characters that must be left, in percent.
 LEAST_LEFT = 30
 
@@ -79,13 +81,17 @@ def text_statistics(text: Column) -> Column:
 
 
 def shared_lines(lines: DataFrame) -> DataFrame:
-    """Hosts' lines (``host``, ``hash``) that at least ``SHARED_BY`` different texts have, from one row per document (``host``, ``content``, ``lines``).
+    """Hosts' lines (``host``, ``hash``) that ``SHARED_PERCENT`` of its different texts have, from one row per document (``host``, ``content``, ``lines``).
 
-    Copies of a text count once, so a document isn't rejected for being popular.
+    A share means the same on small and large hosts. On the smallest, fewer than
+    ``FEWEST_TEXTS`` texts prove nothing. Copies of a text count once, so a document
+    isn't rejected for being popular.
     """
     each = lines.select("host", "content", F.explode("lines").alias("line")).where(F.col("line.chars") <= LONGEST_LINE)
     texts = each.select("host", F.col("line.hash").alias("hash"), "content").distinct()
-    return texts.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= SHARED_BY).select("host", "hash")
+    counts = texts.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= FEWEST_TEXTS)
+    hosts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all_texts"))
+    return counts.join(hosts, "host").where(100 * F.col("texts") >= SHARED_PERCENT * F.col("all_texts")).select("host", "hash")
 
 
 def _removed(docs: DataFrame) -> DataFrame:
