@@ -15,8 +15,6 @@ from forecourt.llm.tables import WHITE_SPACE, documents, saved
 
 #: A line is furniture if this share of a host's different texts have it, in percent, and at least so many texts.
 SHARED_PERCENT, FEWEST_TEXTS = 5, 5
-#: Longer lines are content, however often they occur.
-LONGEST_LINE = 200
 #: The least share of a document's characters that must be left, in percent.
 LEAST_LEFT = 30
 
@@ -28,8 +26,15 @@ def _words(text: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and spacing."""
-    return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(WHITE_SPACE)), r"[\s\d]+", " ")))
+    """Hash of a line without regard to case, digits and spacing.
+
+    Where more than a tenth of a line of over 200 characters is digits, as in a row of
+    figures, they are its content and count.
+    """
+    plain = F.btrim(line, F.lit(WHITE_SPACE))
+    digits = F.length(plain) - F.length(F.translate(plain, "0123456789", ""))
+    figures = (F.length(plain) > 200) & (10 * digits > F.length(plain))
+    return F.xxhash64(F.lower(F.when(figures, F.regexp_replace(plain, r"\s+", " ")).otherwise(F.regexp_replace(plain, r"[\s\d]+", " "))))
 
 
 def _runs(words: Column) -> Column:
@@ -87,8 +92,7 @@ def shared_lines(lines: DataFrame) -> DataFrame:
     ``FEWEST_TEXTS`` texts prove nothing. Copies of a text count once, so a document
     isn't rejected for being popular.
     """
-    each = lines.select("host", "content", F.explode("lines").alias("line")).where(F.col("line.chars") <= LONGEST_LINE)
-    texts = each.select("host", F.col("line.hash").alias("hash"), "content").distinct()
+    texts = lines.select("host", F.explode("lines.hash").alias("hash"), "content").distinct()
     counts = texts.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= FEWEST_TEXTS)
     hosts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all_texts"))
     return counts.join(hosts, "host").where(100 * F.col("texts") >= SHARED_PERCENT * F.col("all_texts")).select("host", "hash")
@@ -96,7 +100,7 @@ def shared_lines(lines: DataFrame) -> DataFrame:
 
 def _removed(docs: DataFrame) -> DataFrame:
     """Lines to be removed, one row each: ``id``, ``hash`` and ``chars``."""
-    each = docs.select("id", "host", F.explode("lines").alias("line")).where(F.col("line.chars") <= LONGEST_LINE)
+    each = docs.select("id", "host", F.explode("lines").alias("line"))
     return each.select("id", "host", "line.*").join(shared_lines(docs), ["host", "hash"]).select("id", "hash", "chars")
 
 
@@ -137,7 +141,7 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged, removed = _judged(docs, id_col, text_col, host_col)
     lines = removed.groupBy("id").agg(F.collect_set("hash").alias("_shared_lines"))
     kept = judged.where("kept").select("id").join(lines, "id", "left").withColumnRenamed("id", "_kept_id")
-    left = F.filter(F.split(text_col, "\n", -1), lambda x: (F.length(x) > LONGEST_LINE) | ~F.array_contains("_shared_lines", line_hash(x)))
+    left = F.filter(F.split(text_col, "\n", -1), lambda x: ~F.array_contains("_shared_lines", line_hash(x)))
     text = F.when(F.col("_shared_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
     return docs.join(kept, F.col(id_col) == F.col("_kept_id")).withColumn(text_col, text).select(*docs.columns)
 
