@@ -112,11 +112,15 @@ NOTICES = (
 _BETWEEN = "[" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 
-def _may_have_notice(text: Column) -> Column:
+#: Every notice has one of these in it, or a form of "CC BY".
+_HINTS = ("licen", "spdx", "cc0", "reserved", "domain", "commons", "bsd", "attribution")
+
+
+def may_have_notice(text: Column) -> Column:
     """A quick check that no text with a notice fails."""
 
     def check(lower: Column) -> Column:
-        some = [F.contains(lower, F.lit(x)) for x in ("licen", "spdx", "cc0", "reserved", "domain", "commons")]
+        some = [F.contains(lower, F.lit(x)) for x in _HINTS]
         return reduce(or_, some) | F.contains(lower, F.lit("cc")) & lower.rlike(r"cc[^a-z0-9]+by")
 
     return let(ascii_lower(text), check)
@@ -166,7 +170,7 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for i, r in enumerate(rules)
         ]
     )
-    some = docs.select(id_col, text_col).where(_may_have_notice(F.col(text_col)))
+    some = docs.select(id_col, text_col).where(may_have_notice(F.col(text_col)))
     words = ascii_lower(F.regexp_replace(F.concat(F.lit(" "), text_col, F.lit(" ")), _BETWEEN, " "))
     tried = let(
         words,
