@@ -8,6 +8,7 @@ priority is suppressed. Only DataFrame operations are used.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -100,20 +101,43 @@ public-domain | public domain | public domain | (?:in|into|to) the public domain
 all-rights-reserved | rights reserved | all rights reserved | all rights reserved
 """
 
+#: Label, keyword and pattern of sentences from license texts and their usual headers. Where licenses begin alike, the longer match decides.
+SENTENCES = """
+mit | hereby granted | permission is hereby granted free of charge(?: to any person obtaining a copy of this software)?
+boost | hereby granted | permission is hereby granted free of charge to any person or organization
+ofl | hereby granted | permission is hereby granted free of charge to any person obtaining a copy of the font software
+ncsa | hereby granted | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software
+bsd | redistribution and use | redistribution and use in source and binary forms
+bsd-0 | hereby granted | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+isc | hereby granted | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that
+postgresql | hereby granted | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+zlib | held liable | in no event will the authors be held liable for any damages arising from the use of this software
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+mpl-2 | mozilla | subject to the terms of the mozilla public license v 2 0
+agpl-3 | affero | affero general public license as published by the free software foundation either version 3
+lgpl-3 | lesser | lesser general public license as published by the free software foundation either version 3
+lgpl-2.1 | lesser | lesser general public license as published by the free software foundation either version 2 1
+gpl-3 | general public | gnu general public license as published by the free software foundation either version 3
+gpl-2 | general public | gnu general public license as published by the free software foundation either version 2
+"""
+
 #: How notices name a license: priority (0 comes first), confidence and pattern.
 NOTICES = (
     (0, 1.0, "spdx", r"spdx licen[cs]e identifier (?:{id})"),
     (0, 0.95, None, r"(?:re)?(?:licen[cs]ed|released|distributed|available|published|provided|shared|covered|governed) (?:under|by) (?:the )?(?:terms (?:and conditions )?of )?(?:the |a |an )?(?:{name})"),
     (1, 0.9, None, r"(?:subject to|see|accept|agree to|compliance with) (?:the )?(?:terms (?:and conditions )?of )?(?:the )?(?:{name})"),
     (1, 0.8, None, r"(?:{name})"),
+    (0, 0.9, None, r"(?:licen[cs]ed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?(?:{short})"),
+    # After a license's name, as in "MIT License, Apache License", the next word begins another one.
+    (1, 0.7, None, r"(?<!mit |x11 |apache |bsd |isc |style |public |software |documentation )licen[cs]e (?:is |type |name )?(?:the )?(?:{short})"),
 )
 
 #: One or more characters between words; A to Z count as letters. Java matches a list faster than ranges.
 _BETWEEN = "[" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
 
 
-#: Every notice has one of these in it, or a form of "CC BY".
-_HINTS = ("licen", "spdx", "cc0", "reserved", "domain", "commons", "bsd", "attribution")
+#: Every notice has one of these in it, or a form of "CC BY" or "released under".
+_HINTS = ("licen", "spdx", "cc0", "reserved", "domain", "commons", "bsd", "attribution", "hereby", "redistribution", "liable")
 
 
 def may_have_notice(text: Column) -> Column:
@@ -121,7 +145,8 @@ def may_have_notice(text: Column) -> Column:
 
     def check(lower: Column) -> Column:
         some = [F.contains(lower, F.lit(x)) for x in _HINTS]
-        return reduce(or_, some) | F.contains(lower, F.lit("cc")) & lower.rlike(r"cc[^a-z0-9]+by")
+        under = F.contains(lower, F.lit("under")) & lower.rlike(f"(?:released|distributed|available|published){_BETWEEN}under")
+        return reduce(or_, some) | F.contains(lower, F.lit("cc")) & lower.rlike(r"cc[^a-z0-9]+by") | under
 
     return let(ascii_lower(text), check)
 
@@ -142,15 +167,22 @@ class Rule(NamedTuple):
     score: float
 
 
+def _short(identifier: str) -> str:
+    """An identifier as people write it: ``gpl 3 0`` also as GPLv3, GPL 3 or GPL version 3."""
+    return re.sub(r"^([a-z ]+) (\d)( 0\b)?", lambda m: f"{m[1]}(?: |v| v| v | version )?{m[2]}{'(?: 0)?' if m[3] else ''}", identifier)
+
+
 def signature_rules() -> list[Rule]:
-    """All rules in their order: the phrases, then every license in every kind of notice."""
+    """All rules in their order: the phrases, every license in every kind of notice, then sentences of license texts."""
     phrases = [Rule(phrase, phrase, label, -1, 0.9) for phrase, label in PHRASES.items()]
     licenses = [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
-    return phrases + [
-        Rule(keyword or own, pattern.format(id=identifier, name=name), label, priority, score)
+    notices = [
+        Rule(re.match(r"\w+", identifier)[0] if "{short}" in pattern else keyword or own, pattern.format(id=identifier, name=name, short=_short(identifier)), label, priority, score)
         for priority, score, keyword, pattern in NOTICES
         for label, own, identifier, name in licenses
     ]
+    sentences = [[part.strip() for part in line.split(" | ")] for line in SENTENCES.strip().splitlines()]
+    return phrases + notices + [Rule(keyword, pattern, label, 0, 0.95) for label, keyword, pattern in sentences]
 
 
 def _spaces(x: Column) -> Column:
