@@ -2,7 +2,9 @@
 
 Menus, notices and other page furniture recur on many pages of a host. Lines
 that too many different texts of a host have are removed, and documents of which
-little is left are rejected. Only DataFrame operations are used.
+little is left are rejected. Near copies of a text count as one text, as they share
+lines for another reason; choosing one of them is left to deduplication. Only
+DataFrame operations are used.
 """
 
 from __future__ import annotations
@@ -17,7 +19,11 @@ from forecourt.llm.tables import WHITE_SPACE, documents, saved
 SHARED_PERCENT, FEWEST_TEXTS = 5, 5
 #: The least share of a document's characters that must be left, in percent.
 LEAST_LEFT = 30
+#: Texts that agree in one place of their sketches count as near copies. Each place combines the
+#: first and the last of a text's different lines, in an order of its own.
+_ORDERS = (0, 0x5DEECE66D5DEECE6, 0x2545F4914F6CDD1D, 0x369DEA0F31A53F85)
 
+_NUMBER = r"(?<![\p{L}\d])\d+(?:[.,:/-]\d+)*(?![\p{L}\d])"
 _SPACES = r"[\x20\x09\x0A\x0B\x0C\x0D]+"
 
 
@@ -26,15 +32,15 @@ def _words(text: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and spacing.
+    """Hash of a line without regard to case and spacing, nor to numbers unless the line has more of them than words.
 
-    Where more than a tenth of a line of over 200 characters is digits, as in a row of
-    figures, they are its content and count.
+    Page numbers and dates in a notice don't matter, but a row of figures is content, and
+    so are digits within words.
     """
     plain = F.btrim(line, F.lit(WHITE_SPACE))
-    digits = F.length(plain) - F.length(F.translate(plain, "0123456789", ""))
-    figures = (F.length(plain) > 200) & (10 * digits > F.length(plain))
-    return F.xxhash64(F.lower(F.when(figures, F.regexp_replace(plain, r"\s+", " ")).otherwise(F.regexp_replace(plain, r"[\s\d]+", " "))))
+    digits = F.length(F.translate(plain, "0123456789", "")) < F.length(plain)
+    notice = digits & (F.regexp_count(plain, F.lit(_NUMBER)) <= F.regexp_count(plain, F.lit(r"\p{L}[\p{L}\d]*")))
+    return F.xxhash64(F.lower(F.regexp_replace(plain, F.when(notice, rf"(?:\s|{_NUMBER})+").otherwise(r"\s+"), F.lit(" "))))
 
 
 def _runs(words: Column) -> Column:
@@ -85,16 +91,37 @@ def text_statistics(text: Column) -> Column:
     return let(_words(F.btrim(text, F.lit(WHITE_SPACE))), of)
 
 
+def text_groups(texts: DataFrame) -> DataFrame:
+    """The group of near copies (``near``) of each different text (``host``, ``content``, ``lines``).
+
+    Near copies agree in most lines, so they share at least one place of their sketches.
+    Texts that share a place take over the smallest label there, one place after another.
+    """
+
+    def place(order: int) -> Column:
+        return let(F.transform("lines", lambda x: x.hash.bitwiseXOR(F.lit(order))), lambda m: F.xxhash64(F.array_min(m), F.array_max(m)))
+
+    own = texts.dropDuplicates(["host", "content"]).select("host", "content", F.col("content").alias("near"), *[place(x).alias(f"place{i}") for i, x in enumerate(_ORDERS)])
+    for i in range(len(_ORDERS)):
+        least = own.groupBy("host", f"place{i}").agg(F.min("near").alias("least"), F.count("*").alias("texts")).where("texts > 1").drop("texts")
+        own = own.join(least, ["host", f"place{i}"], "left").withColumn("near", F.coalesce("least", "near")).drop("least", f"place{i}")
+        own = saved(own, "near-copies")
+    return own
+
+
 def shared_lines(lines: DataFrame) -> DataFrame:
     """Hosts' lines (``host``, ``hash``) that ``SHARED_PERCENT`` of its different texts have, from one row per document (``host``, ``content``, ``lines``).
 
     A share means the same on small and large hosts. On the smallest, fewer than
-    ``FEWEST_TEXTS`` texts prove nothing. Copies of a text count once, so a document
-    isn't rejected for being popular.
+    ``FEWEST_TEXTS`` texts prove nothing. Copies and near copies of a text count once,
+    so a document isn't rejected for being popular.
     """
-    texts = lines.select("host", F.explode("lines.hash").alias("hash"), "content").distinct()
+    groups = text_groups(lines.where(F.size("lines") > 0))
+    texts = lines.select("host", "content", F.explode("lines.hash").alias("hash")).distinct()
+    few = texts.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= FEWEST_TEXTS).select("host", "hash")
+    texts = texts.join(few, ["host", "hash"]).join(groups, ["host", "content"]).select("host", "hash", "near").distinct()
     counts = texts.groupBy("host", "hash").agg(F.count("*").alias("texts")).where(F.col("texts") >= FEWEST_TEXTS)
-    hosts = lines.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("all_texts"))
+    hosts = groups.select("host", "near").distinct().groupBy("host").agg(F.count("*").alias("all_texts"))
     return counts.join(hosts, "host").where(100 * F.col("texts") >= SHARED_PERCENT * F.col("all_texts")).select("host", "hash")
 
 
@@ -105,10 +132,10 @@ def _removed(docs: DataFrame) -> DataFrame:
 
 
 def _judged(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> tuple[DataFrame, DataFrame]:
-    text = F.coalesce(text_col, F.lit(""))
-    own = docs.select(F.col(id_col).alias("id"), F.coalesce(host_col, F.lit("")).alias("host"), F.xxhash64(text).alias("content"), text_statistics(text).alias("s"))
+    text, known = F.coalesce(text_col, F.lit("")), docs.where(F.col(id_col).isNotNull())
+    own = known.select(F.col(id_col).alias("id"), F.coalesce(host_col, F.lit("")).alias("host"), F.xxhash64(text).alias("content"), text_statistics(text).alias("s"))
     stats = saved(own.select("id", "host", "content", "s.*"), "text-statistics")
-    removed = _removed(stats.dropDuplicates(["id"]))
+    removed = saved(_removed(stats.dropDuplicates(["id"])), "shared-lines")
     chars = F.aggregate("lines", F.lit(0).cast("bigint"), lambda a, x: a + x.chars)
     judged = stats.withColumn("chars", chars).drop("lines", "host", "content")
     judged = judged.join(removed.groupBy("id").agg(F.sum("chars").alias("removed_chars")), "id", "left").fillna(0, ["removed_chars"])
@@ -131,19 +158,22 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``LEAST_LEFT`` percent would be left.
 
     Null counts as the empty text, which fails; documents without a host share
-    one. Rows that share an id must be repeats. Other columns are ignored.
+    one. Rows that share an id must be repeats, and rows without one are left out.
+    Other columns are ignored.
     """
     return _judged(docs, id_col, text_col, host_col)[0].drop("chars").withColumnRenamed("id", id_col)
 
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Drops rejected documents and removes shared lines from the others; all columns stay."""
+    """Drops rejected documents and those without an id, and removes shared lines from the others; all columns stay."""
     judged, removed = _judged(docs, id_col, text_col, host_col)
-    lines = removed.groupBy("id").agg(F.collect_set("hash").alias("_shared_lines"))
-    kept = judged.where("kept").select("id").join(lines, "id", "left").withColumnRenamed("id", "_kept_id")
-    left = F.filter(F.split(text_col, "\n", -1), lambda x: ~F.array_contains("_shared_lines", line_hash(x)))
-    text = F.when(F.col("_shared_lines").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))
-    return docs.join(kept, F.col(id_col) == F.col("_kept_id")).withColumn(text_col, text).select(*docs.columns)
+    lines = removed.groupBy("id").agg(F.collect_set("hash").alias("shared"))
+    kept = judged.where("kept").select("id").distinct().join(lines, "id", "left")
+    text = F.col("doc")[text_col]
+    left = F.filter(F.split(text, "\n", -1), lambda x: ~F.array_contains("shared", line_hash(x)))
+    text = F.when(F.col("shared").isNull(), text).otherwise(F.array_join(left, "\n"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc")).join(kept, "id")
+    return rows.select(F.col("doc").withField(text_col, text).alias("doc")).select("doc.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
