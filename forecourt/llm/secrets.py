@@ -35,12 +35,14 @@ class Rule:
         return f"{self.name}:{self.version}"
 
 
+_KEY = "[A-Z ]*PRIVATE KEY(?: BLOCK)?"
 #: Findings are listed in this order where they start at the same place.
 RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
+    # A key's lines go on to its END line, whatever headers it has. Without one within 64 KB, they are the runs of 16 or more such characters that follow.
+    Rule("private_key", rf"-----BEGIN {_KEY}-----(?:[\s\S]{{0,65536}}?-----END {_KEY}-----|(?:\s*+[A-Za-z0-9+/=]{{16,}}+){{0,2000}}+)", version=2),
     Rule("code_host_token", r"\b(?:gh[oprsu]_[A-Za-z0-9]{36,}|glpat-[A-Za-z0-9_-]{20,})"),
     Rule("chat_token", r"\bxox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
@@ -80,24 +82,12 @@ def scan_texts(texts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     return found.select("blob", pick("name").alias("rule"), pick("version").alias("version"), "start", "end")
 
 
-def scan_versions(
-    versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Scans new texts, notes the results in the folder ``ledger``, and returns the findings of every version.
-
-    ``versions`` has one row per path and version, named by ``id_col``. Null
-    counts as the empty text. Returns one row per input row: ``id_col``, ``blob``
-    and ``findings``, an array of ``start``, ``place`` (the rule's place in
-    ``rules``), ``end`` (exclusive, in code points) and ``rule``, in that order.
-    It is empty where nothing was found. Other columns are ignored.
-
-    Findings are written before the note that their blobs were scanned: a scan
-    that is cut off between the two is done again, and repeats don't count.
-    """
+def _findings(versions: DataFrame, ledger: str, rules: tuple[Rule, ...], text_col: str) -> DataFrame:
+    """Scans new texts and notes the results; returns the ``findings`` of each known ``blob`` that has any."""
     spark, keys = versions.sparkSession, [r.key for r in rules]
-    paths = saved(versions.select(F.col(id_col).alias("id"), blob_of(F.col(text_col)).alias("blob")), "version-blobs")
+    blobs = versions.select(blob_of(F.col(text_col)).alias("blob"))
     texts = versions.select(blob_of(F.col(text_col)).alias("blob"), F.coalesce(text_col, F.lit("")).alias("text"))
-    new = paths.select("blob").distinct().withColumn("done", F.array().cast("array<string>"))
+    new = blobs.distinct().withColumn("done", F.array().cast("array<string>"))
     if path_exists(spark, f"{ledger}/scanned"):
         seen = _read(spark, f"{ledger}/scanned", _SCANNED).select("blob", F.explode("rules").alias("key")).where(F.col("key").isin(keys))
         done = seen.groupBy("blob").agg(F.collect_set("key").alias("done"))
@@ -113,24 +103,47 @@ def scan_versions(
     place = reduce(lambda rest, i: F.when((F.col("rule") == rules[i].name) & (F.col("version") == rules[i].version), i).otherwise(rest), range(len(rules)), F.lit(None))
     known = _read(spark, f"{ledger}/findings", _FOUND).withColumn("place", place).where(F.col("place").isNotNull())
     lists = known.groupBy("blob").agg(F.sort_array(F.collect_set(F.struct("start", "place", "end", "rule"))).alias("findings"))
+    return saved(lists, "blob-findings")
+
+
+def scan_versions(
+    versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Scans new texts, notes the results in the folder ``ledger``, and returns the findings of every version.
+
+    ``versions`` has one row per path and version, named by ``id_col``. Null
+    counts as the empty text. Returns one row per input row: ``id_col``, ``blob``
+    and ``findings``, an array of ``start``, ``place`` (the rule's place in
+    ``rules``), ``end`` (exclusive, in code points) and ``rule``, in that order.
+    It is empty where nothing was found. Other columns are ignored.
+
+    Findings are written before the note that their blobs were scanned: a scan
+    that is cut off between the two is done again, and repeats don't count.
+    """
+    paths = versions.select(F.col(id_col).alias("id"), blob_of(F.col(text_col)).alias("blob"))
+    lists = _findings(versions, ledger, rules, text_col)
     none = F.array().cast("array<struct<start:bigint,place:int,end:bigint,rule:string>>")
     return paths.join(lists, "blob", "left").select(F.col("id").alias(id_col), "blob", F.coalesce("findings", none).alias("findings"))
 
 
-def redact_secrets(docs: DataFrame, ledger: str, id_col: str = "doc_id", text_col: str = "text", mark: str = "[removed]") -> DataFrame:
-    """Replaces every finding in the texts by ``mark``; overlapping findings are replaced together. All rows and columns stay."""
-    found = scan_versions(docs, ledger, id_col=id_col, text_col=text_col).where(F.size("findings") > 0)
-    each = found.select(id_col, F.explode("findings").alias("f")).select(id_col, "f.start", "f.end")
-    earlier = Window.partitionBy(id_col).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+def redact_secrets(docs: DataFrame, ledger: str, text_col: str = "text", mark: str = "[removed]") -> DataFrame:
+    """Replaces every finding in the texts by ``mark``; overlapping findings are replaced together.
+
+    All rows and columns stay. Rows need no id, as findings belong to texts.
+    """
+    each = _findings(docs, ledger, RULES, text_col).select("blob", F.explode("findings").alias("f")).select("blob", "f.start", "f.end")
+    earlier = Window.partitionBy("blob").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     cuts = each.withColumn("after", F.coalesce(F.max("end").over(earlier), F.lit(0))).where(F.col("end") > F.col("after"))
-    cuts = cuts.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("start", "end", "after"))).alias("_secret_spans"))
+    cuts = saved(cuts.groupBy("blob").agg(F.sort_array(F.collect_list(F.struct("start", "end", "after"))).alias("spans")), "secret-spans")
+    text = F.col("doc")[text_col]
     kept = F.transform(
-        "_secret_spans",
-        lambda c: F.when(c.start >= c.after, F.concat(F.substring(F.col(text_col), (c.after + 1).cast("int"), (c.start - c.after).cast("int")), F.lit(mark))).otherwise(""),
+        "spans",
+        lambda c: F.when(c.start >= c.after, F.concat(F.substring(text, (c.after + 1).cast("int"), (c.start - c.after).cast("int")), F.lit(mark))).otherwise(""),
     )
-    rest = F.substring(F.col(text_col), (F.element_at("_secret_spans", -1).end + 1).cast("int"), F.length(text_col))
-    text = F.when(F.col("_secret_spans").isNull(), F.col(text_col)).otherwise(F.concat(F.array_join(kept, ""), rest))
-    return docs.join(cuts, id_col, "left").withColumn(text_col, text).select(*docs.columns)
+    rest = F.substring(text, (F.element_at("spans", -1).end + 1).cast("int"), F.length(text))
+    new = F.when(F.col("spans").isNull(), text).otherwise(F.concat(F.array_join(kept, ""), rest))
+    rows = docs.select(blob_of(F.col(text_col)).alias("blob"), F.struct("*").alias("doc")).join(cuts, "blob", "left")
+    return rows.select(F.col("doc").withField(text_col, new).alias("doc")).select("doc.*")
 
 
 def listed(findings: Column) -> Column:
