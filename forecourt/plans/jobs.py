@@ -465,10 +465,11 @@ def read_transactions_all_sites(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def infer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed documents read by the schema that their data has, in the transaction layout."""
     from forecourt.functions.columns import trans_json
-    from forecourt.sources.feed import align_feed_documents
+    from forecourt.sources.feed_schema import infer_documents
 
-    docs = align_feed_documents(txn_feed(spark, data_dir))
+    docs = infer_documents(txn_feed(spark, data_dir))
     return docs.select("feed_key", "_id", "site_id", trans_json().alias("trans_json"))
 
 
@@ -476,13 +477,9 @@ def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the feed, append valid documents to a table and invalid ones to a quarantine."""
     from forecourt.functions.columns import trans_json
     from forecourt.session import new_work_dir
-    from forecourt.sources.feed import ingest_feed
+    from forecourt.sources.feed import store_feed
 
-    root = new_work_dir(spark, "feed-ingest")
-    valid, quarantine = ingest_feed(txn_feed(spark, data_dir))
-    valid.write.mode("append").parquet(f"{root}/documents")
-    quarantine.write.mode("append").parquet(f"{root}/quarantine")
-    stored = spark.read.schema(valid.schema).parquet(f"{root}/documents")
+    stored = store_feed(txn_feed(spark, data_dir), new_work_dir(spark, "feed-ingest"))
     return stored.select(
         "feed_key", "received_at", "_id", "site_id", trans_json().alias("trans_json")
     )

@@ -9,10 +9,11 @@ by its ``feed_key``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.feed_json import VALID, align_message, check_message
+from forecourt.functions.feed_json import VALID, check_message
 from forecourt.schema import FEED, TRANS
 
 REDELIVERY = "redelivery"
@@ -39,14 +40,7 @@ def check_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)`` with each message once.
-
-    ``valid``: ``feed_key, received_at, _id, site_id, trans``.
-    ``quarantine``: ``feed_key, received_at, body, reason``.
-    Copies are removed before validation, so each message is parsed once.
-    """
-    checked = check_feed(feed.dropDuplicates(["feed_key"]))
+def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = checked.where(F.col("outcome") == VALID).select(
         "feed_key", "received_at", "_id", "site_id", "trans"
     )
@@ -56,6 +50,32 @@ def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def ingest_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` with each message once.
+
+    ``valid``: ``feed_key, received_at, _id, site_id, trans``.
+    ``quarantine``: ``feed_key, received_at, body, reason``.
+    Copies are removed before validation, so each message is parsed once.
+    """
+    return _split(check_feed(feed.dropDuplicates(["feed_key"])))
+
+
+def store_feed(feed: DataFrame, root: str) -> DataFrame:
+    """Append valid documents to ``{root}/documents`` and the others to ``{root}/quarantine``.
+
+    Both come from one validation, which is held until both are written. Returns
+    the table of documents.
+    """
+    checked = check_feed(feed.dropDuplicates(["feed_key"])).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, quarantine = _split(checked)
+        valid.write.mode("append").parquet(f"{root}/documents")
+        quarantine.write.mode("append").parquet(f"{root}/quarantine")
+    finally:
+        checked.unpersist()
+    return feed.sparkSession.read.schema(valid.schema).parquet(f"{root}/documents")
+
+
 def quarantine_summary(feed: DataFrame) -> DataFrame:
     """Messages per outcome: ``valid``, ``redelivery`` or a rejection reason.
 
@@ -71,19 +91,3 @@ def quarantine_summary(feed: DataFrame) -> DataFrame:
         F.lit(REDELIVERY).alias("outcome"), F.col("messages").cast("bigint")
     )
     return firsts.unionByName(repeats).where(F.col("messages") > 0)
-
-
-def align_feed_documents(feed: DataFrame) -> DataFrame:
-    """Every feed row's body read leniently and aligned to the fixed layout.
-
-    Keys match the layout ignoring case; numbers written as text convert when
-    valid; any value that cannot take its layout type is NULL. Redelivered
-    copies stay.
-    """
-    aligned = feed.withColumn("_al", align_message(F.col("body")))
-    return aligned.select(
-        "feed_key",
-        F.col("_al._id").alias("_id"),
-        F.col("_al.site_id").alias("site_id"),
-        F.from_json(F.col("_al.trans_json"), TRANS).alias("trans"),
-    )
