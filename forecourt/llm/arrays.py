@@ -8,6 +8,7 @@ few array operations cover hundreds of documents and memory stays bounded by
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 18
+#: The most bytes of a word that is hashed together with all others.
+LONG_WORD = 48
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -83,7 +86,10 @@ _POWERS = _Powers()
 
 
 def words(block: Block, separator: np.ndarray = SPACE, letters: np.ndarray = LOWER) -> Words:
-    """Splits a block at the bytes that ``separator`` marks, and hashes words after mapping their bytes by ``letters``."""
+    """Splits a block at the bytes that ``separator`` marks, and hashes words after mapping their bytes by ``letters``.
+
+    Different long words with equal sums can be built on purpose, so these are hashed by BLAKE2b.
+    """
     data, offsets = block.data, block.offsets
     inside = ~separator[data]
     cuts = offsets[1:-1]
@@ -95,7 +101,10 @@ def words(block: Block, separator: np.ndarray = SPACE, letters: np.ndarray = LOW
     up, down = _POWERS.get(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((letters[data].astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
-    return Words(starts, ends, mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(blake2b(letters[data[starts[i] : ends[i]]].tobytes(), digest_size=8).digest())
+    return Words(starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
 def ngram_hashes(found: Words, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -347,7 +347,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     joined = connected_components(found).withColumnRenamed("node", "first_id")
     classes = first.withColumnRenamed("node", "first_id").join(joined, "first_id", "left")
-    classes = classes.select("set_id", F.coalesce("component", "first_id").alias("component"))
+    # Written first, so that Spark can split the join where many documents have the same set.
+    classes = saved(classes.select("set_id", F.coalesce("component", "first_id").alias("component")), "similar-sets")
     return own.join(classes, "set_id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("id")).alias("component_id")
     )
