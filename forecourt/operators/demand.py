@@ -6,9 +6,9 @@ ordinary least squares with an intercept, and scores rows.
 
 Scale notes:
 
-* the global model is fitted with MLlib's normal-equation solver, which sums
-  the 5x5 Gram matrix across partitions and solves on the driver;
-* per-site models and the elastic-net model are fitted from per-group
+* the global models are fitted with MLlib, which sums up what it needs across
+  partitions;
+* per-site models are fitted from per-group
   sufficient statistics (sums of x_i*x_j and x_i*y) computed by one Spark
   aggregation, so a group of any size reduces to 21 numbers before anything
   leaves the executors;
@@ -184,35 +184,6 @@ def solve_least_squares(stats: pd.Series) -> np.ndarray:
     return np.linalg.lstsq(xx, xy, rcond=None)[0]
 
 
-def solve_elastic_net(
-    stats: pd.Series, reg: float, alpha: float, tol: float = 1e-13, max_iter: int = 1_000_000
-) -> np.ndarray:
-    """Minimise (1/2N)|y - b0 - Xb|^2 + reg*(alpha*|b|_1 + (1-alpha)/2*|b|^2), b0 unpenalised.
-
-    Coordinate descent on the centred Gram matrix; the objective is strictly
-    convex when ``alpha < 1``, so the minimiser is unique.
-    """
-    xx, xy = _unpack(stats)
-    n = xx[0, 0]
-    mean_x = xx[0, 1:] / n
-    mean_y = xy[0] / n
-    cov = xx[1:, 1:] - n * np.outer(mean_x, mean_x)
-    cxy = xy[1:] - n * mean_x * mean_y
-    b = np.zeros(len(cxy))
-    l1 = n * reg * alpha
-    l2 = n * reg * (1 - alpha)
-    for _ in range(max_iter):
-        delta = 0.0
-        for j in range(len(b)):
-            rho = cxy[j] - cov[j] @ b + cov[j, j] * b[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (cov[j, j] + l2)
-            delta = max(delta, abs(new - b[j]) * (1 + abs(cov[j, j])))
-            b[j] = new
-        if delta < tol * (1 + np.abs(cxy).max()):
-            break
-    return np.concatenate([[mean_y - mean_x @ b], b])
-
-
 def demand_regression_by_site(features: DataFrame, min_train_rows: int = 10) -> DataFrame:
     """One OLS model per site from its training rows; sites with fewer rows are skipped.
 
@@ -239,11 +210,25 @@ def demand_regression_by_site(features: DataFrame, min_train_rows: int = 10) ->
 
 
 def elastic_net_coefficients(train: DataFrame, reg: float = 0.1, alpha: float = 0.5) -> DataFrame:
-    """Elastic-net intercept and coefficients on unscaled features (one row)."""
-    stats = gram_statistics(train).toPandas().iloc[0]
-    beta = solve_elastic_net(stats, reg, alpha)
-    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in ("intercept", *COEF_COLS)])
-    return train.sparkSession.createDataFrame([[float(v) for v in beta]], schema)
+    """Elastic-net intercept and coefficients on unscaled features (one row).
+
+    Minimises (1/2N)|y - b0 - Xb|^2 + reg * (alpha * |b|_1 + (1 - alpha) / 2 * |b|^2). MLlib
+    scales the label to unit deviation but its squared penalty by only one factor of it,
+    hence the correction.
+    """
+    spread = train.agg(F.stddev_samp("label")).first()[0] or 1.0
+    absolute, squared = reg * alpha, reg * (1 - alpha) * spread
+    lr = LinearRegression(
+        featuresCol="features",
+        labelCol="label",
+        regParam=absolute + squared,
+        elasticNetParam=absolute / (absolute + squared),
+        standardization=False,
+        solver="l-bfgs",
+        tol=1e-14,
+        maxIter=10_000,
+    )
+    return coefficients(lr.fit(_vectors(train)), train.sparkSession)
 
 
 def validation_flag(train_weight: float = 0.8, validation_weight: float = 0.2) -> Column:

@@ -571,3 +571,30 @@ def incremental_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh_reports(spark, store, reports, touched)
     schemas = {name: df.schema for name, df in report_frames(txns, persist=False)[0].items()}
     return saved_row_counts(spark, reports, {n: schemas[n] for n in COLLECTIONS})
+
+
+# -- the order of events at a site ---------------------------------------------------
+
+
+def stale_fuel_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import timeline
+
+    return timeline.stale_fuel_prices(txn_docs(spark, data_dir))
+
+
+def tickets_open_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import timeline
+
+    return timeline.tickets_open_at_once(txn_docs(spark, data_dir), spark.read.parquet(table_path(data_dir, "sites")))
+
+
+def cashier_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators import timeline
+
+    return timeline.cashier_shifts(txn_docs(spark, data_dir))
+
+
+def sales_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from forecourt.operators.level_shifts import sales_level_shifts as shifts
+
+    return shifts(Q.daily_sales_count(txn_docs(spark, data_dir)))

@@ -75,20 +75,25 @@ def test_predictions_follow_the_model(observations):
     assert np.allclose(np.sort(pred["prediction"]), np.sort(mllib["prediction"]), rtol=1e-9)
 
 
-def test_elastic_net_meets_optimality_conditions(observations):
+def _minimise_elastic_net(x, y, reg, alpha):
+    """Coordinate descent on centred columns, until nothing moves."""
+    xc, yc, b = x - x.mean(0), y - y.mean(), np.zeros(x.shape[1])
+    cov, own = xc.T @ xc / len(y), xc.T @ yc / len(y)
+    for _ in range(100_000):
+        before = b.copy()
+        for j in range(len(b)):
+            rho = own[j] - cov[j] @ b + cov[j, j] * b[j]
+            b[j] = np.sign(rho) * max(abs(rho) - reg * alpha, 0) / (cov[j, j] + reg * (1 - alpha))
+        if np.allclose(b, before, rtol=1e-14, atol=1e-15):
+            break
+    return np.array([y.mean() - x.mean(0) @ b, *b])
+
+
+def test_elastic_net_finds_the_minimum(observations):
     _, train = _train(observations)
     x, y = _design(train)
-    reg, alpha = 0.1, 0.5
-    beta = D.elastic_net_coefficients(train, reg, alpha).toPandas().iloc[0].to_numpy()
-    n = len(y)
-    resid = y - x @ beta
-    assert abs(resid.sum()) / n < 1e-6  # unpenalised intercept
-    grad = -(x[:, 1:].T @ resid) / n + reg * (1 - alpha) * beta[1:]
-    for g, b in zip(grad, beta[1:]):
-        if abs(b) > 1e-9:
-            assert abs(g + reg * alpha * np.sign(b)) < 1e-6
-        else:
-            assert abs(g) <= reg * alpha + 1e-6
+    got = D.elastic_net_coefficients(train, 0.1, 0.5).toPandas().iloc[0].to_numpy()
+    assert np.allclose(got, _minimise_elastic_net(x[:, 1:], y, 0.1, 0.5), rtol=1e-5, atol=1e-7)
 
 
 def test_metrics_of_empty_holdout_are_null(spark):

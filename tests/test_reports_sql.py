@@ -13,6 +13,7 @@ from forecourt.operators import quality as V
 from forecourt.operators import products as P
 from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
+from forecourt.operators import timeline as E
 from forecourt.operators import trends as T
 from forecourt.plans import jobs
 from oracle import assert_same_rows
@@ -70,6 +71,9 @@ CHECKED = {
     "monthly_department_sales": T.MONTHLY_DEPARTMENT_SALES_SQL,
     "customer_retention": T.CUSTOMER_RETENTION_SQL,
     "site_reporting_gaps": T.SITE_REPORTING_GAPS_SQL,
+    "stale_fuel_prices": E.STALE_FUEL_PRICES_SQL,
+    "tickets_open_at_once": E.TICKETS_OPEN_AT_ONCE_SQL,
+    "cashier_shifts": E.CASHIER_SHIFTS_SQL,
 }
 
 
