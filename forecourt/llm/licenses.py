@@ -131,6 +131,8 @@ NOTICES = (
     # After a license's name, as in "MIT License, Apache License", the next word begins another one.
     (1, 0.7, None, r"(?<!mit |x11 |apache |bsd |isc |style |public |software |documentation )licen[cs]e (?:is |type |name )?(?:the )?(?:{short})"),
 )
+#: Short names are words of their own in many languages, so "license" must declare one: "License: MIT", "license = ruby", "The license is ISC".
+_DECLARED = r"licen[cs]e(?: type| name)?(?:[\"'*`\x20]*[:=]| is )[\"'*`\x20\[(]*(?:the )?(?:{short})(?![a-z0-9])"
 
 #: One or more characters between words; A to Z count as letters. Java matches a list faster than ranges.
 _BETWEEN = "[" + "".join(f"\\x{c:02x}" for c in range(128) if not chr(c).isalnum()) + "]+"
@@ -158,13 +160,14 @@ def count_words(text: Column) -> Column:
 
 
 class Rule(NamedTuple):
-    """``priority`` -1 marks the phrases that always count."""
+    """``priority`` -1 marks the phrases that always count. ``proof`` has to match the text with its punctuation, in lower case."""
 
     keyword: str
     pattern: str
     label: str
     priority: int
     score: float
+    proof: str = ""
 
 
 def _short(identifier: str) -> str:
@@ -177,7 +180,14 @@ def signature_rules() -> list[Rule]:
     phrases = [Rule(phrase, phrase, label, -1, 0.9) for phrase, label in PHRASES.items()]
     licenses = [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
     notices = [
-        Rule(re.match(r"\w+", identifier)[0] if "{short}" in pattern else keyword or own, pattern.format(id=identifier, name=name, short=_short(identifier)), label, priority, score)
+        Rule(
+            re.match(r"\w+", identifier)[0] if "{short}" in pattern else keyword or own,
+            pattern.format(id=identifier, name=name, short=_short(identifier)),
+            label,
+            priority,
+            score,
+            _DECLARED.format(short=_short(identifier).replace(" ", "[^a-z0-9]+")) if pattern.startswith("(?<!") else "",
+        )
         for priority, score, keyword, pattern in NOTICES
         for label, own, identifier, name in licenses
     ]
@@ -198,17 +208,17 @@ def detect_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rules = signature_rules()
     table = F.array(
         *[
-            F.struct(F.lit(i).alias("rule"), F.lit(r.keyword).alias("keyword"), F.lit(f"(?<= ){r.pattern}(?= )").alias("pattern"))
+            F.struct(F.lit(i).alias("rule"), F.lit(r.keyword).alias("keyword"), F.lit(f"(?<= ){r.pattern}(?= )").alias("pattern"), F.lit(r.proof).alias("proof"))
             for i, r in enumerate(rules)
         ]
     )
     some = docs.select(id_col, text_col).where(may_have_notice(F.col(text_col)))
     words = ascii_lower(F.regexp_replace(F.concat(F.lit(" "), text_col, F.lit(" ")), _BETWEEN, " "))
     tried = let(
-        words,
+        F.struct(words.alias("words"), ascii_lower(F.col(text_col)).alias("lower")),
         lambda text: F.transform(
-            F.filter(table, lambda r: F.contains(text, r.keyword)),
-            lambda r: F.struct(r.rule.alias("rule"), matches(text, r.pattern, _spaces).alias("found")),
+            F.filter(table, lambda r: F.contains(text.words, r.keyword) & ((r.proof == "") | F.rlike(text.lower, r.proof))),
+            lambda r: F.struct(r.rule.alias("rule"), matches(text.words, r.pattern, _spaces).alias("found")),
         ),
     )
     found = some.dropDuplicates([id_col]).select(F.col(id_col).alias("id"), F.explode(tried).alias("r")).select("id", "r.*").where(F.size("found") > 1)
