@@ -34,14 +34,15 @@ def content_fingerprint(col: str = "trans") -> F.Column:
 def resent_transactions(txns: DataFrame) -> DataFrame:
     """Site and ticket numbers stored under more than one document id."""
     seq = F.col("trans.trHeader.trTickNum.trSeq")
+    # Fingerprints are taken before grouping, which would else sort whole documents.
+    fingerprint = F.coalesce(content_fingerprint(), F.lit(""))
     return (
         txns.where(seq.isNotNull())
-        .groupBy("site_id", seq.alias("TxnNum"))
+        .select("_id", "site_id", seq.alias("TxnNum"), fingerprint.alias("_fp"))
+        .groupBy("site_id", "TxnNum")
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(F.coalesce(content_fingerprint(), F.lit(""))).alias(
-                "distinct_versions"
-            ),
+            F.count_distinct("_fp").alias("distinct_versions"),
             F.min("_id").alias("first_id"),
         )
         .where(F.col("copies") > 1)

@@ -6,6 +6,7 @@ import pytest
 
 from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
+from forecourt.operators.quality import resent_transactions
 from forecourt.plans import jobs
 
 
@@ -42,3 +43,8 @@ def test_scan_reads_only_used_leaves_and_pushes_the_type_filter(txns):
 def test_reports_stay_in_the_jvm(txns, report):
     plan = plan_text(report(txns))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_resent_transactions_are_sorted_by_fingerprint_only(txns):
+    order, _, below = plan_text(resent_transactions(txns)).rpartition("Sort [")[2].partition("\n")
+    assert "sha2" not in order and "sha2" in below
