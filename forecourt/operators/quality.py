@@ -52,12 +52,14 @@ def resent_transactions(txns: DataFrame) -> DataFrame:
 def dedup_txn_docs(txns: DataFrame) -> DataFrame:
     """One document per site and content: the copy with the smallest ``_id``.
 
-    The aggregation is partial-then-final, so copies collapse on the map side
-    before the shuffle; only the surviving id and its JSON travel.
+    Documents are dealt out by site and fingerprint before they are grouped.
+    Otherwise every task that reads them would also sort all of its documents.
     """
     return (
         txns.select("_id", "site_id", trans_json().alias("trans_json"))
-        .groupBy("site_id", F.sha2(F.col("trans_json"), 256).alias("_fp"))
+        .withColumn("_fp", F.sha2("trans_json", 256))
+        .repartition("site_id", "_fp")
+        .groupBy("site_id", "_fp")
         .agg(F.min_by("trans_json", "_id").alias("trans_json"), F.min("_id").alias("_id"))
         .select("_id", "site_id", "trans_json")
     )

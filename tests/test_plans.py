@@ -6,7 +6,7 @@ import pytest
 
 from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
-from forecourt.operators.quality import resent_transactions
+from forecourt.operators.quality import dedup_txn_docs, resent_transactions
 from forecourt.plans import jobs
 
 
@@ -45,6 +45,11 @@ def test_reports_stay_in_the_jvm(txns, report):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
+def test_tasks_that_read_whole_documents_do_not_sort_them(txns):
+    for df in (dedup_txn_docs(txns),):
+        assert "Sort" not in plan_text(df).rpartition("Exchange")[2]
+
+
 def test_resent_transactions_are_sorted_by_fingerprint_only(txns):
     order, _, below = plan_text(resent_transactions(txns)).rpartition("Sort [")[2].partition("\n")
     assert "sha2" not in order and "sha2" in below
