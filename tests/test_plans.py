@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
 from forecourt.operators.quality import dedup_txn_docs, resent_transactions
 from forecourt.plans import jobs
+from forecourt.plans.feed_merge import newest_per_id
 
 
 def plan_text(df) -> str:
@@ -46,7 +48,8 @@ def test_reports_stay_in_the_jvm(txns, report):
 
 
 def test_tasks_that_read_whole_documents_do_not_sort_them(txns):
-    for df in (dedup_txn_docs(txns),):
+    versions = txns.withColumns({"version_at": F.lit(None).cast("timestamp"), "version_key": F.lit(None).cast("bigint")})
+    for df in (dedup_txn_docs(txns), newest_per_id(versions)):
         assert "Sort" not in plan_text(df).rpartition("Exchange")[2]
 
 
