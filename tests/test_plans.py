@@ -10,6 +10,7 @@ from forecourt.operators import reports as Q
 from forecourt.operators.quality import dedup_txn_docs, resent_transactions
 from forecourt.plans import jobs
 from forecourt.plans.feed_merge import newest_per_id
+from forecourt.sources.feed import ingest_feed
 
 
 def plan_text(df) -> str:
@@ -47,9 +48,10 @@ def test_reports_stay_in_the_jvm(txns, report):
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
 
-def test_tasks_that_read_whole_documents_do_not_sort_them(txns):
+def test_tasks_that_read_whole_documents_do_not_sort_them(spark, sf_small, txns):
     versions = txns.withColumns({"version_at": F.lit(None).cast("timestamp"), "version_key": F.lit(None).cast("bigint")})
-    for df in (dedup_txn_docs(txns), newest_per_id(versions)):
+    valid, _ = ingest_feed(jobs.txn_feed(spark, sf_small))
+    for df in (dedup_txn_docs(txns), newest_per_id(versions), valid):
         assert "Sort" not in plan_text(df).rpartition("Exchange")[2]
 
 
