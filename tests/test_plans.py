@@ -9,7 +9,7 @@ from forecourt.operators import rankings as R
 from forecourt.operators import reports as Q
 from forecourt.operators.quality import dedup_txn_docs, resent_transactions
 from forecourt.plans import jobs
-from forecourt.plans.feed_merge import newest_per_id
+from forecourt.plans.feed_merge import create_store, newest_per_id, pending_changes
 from forecourt.sources.feed import ingest_feed
 
 
@@ -58,3 +58,10 @@ def test_tasks_that_read_whole_documents_do_not_sort_them(spark, sf_small, txns)
 def test_resent_transactions_are_sorted_by_fingerprint_only(txns):
     order, _, below = plan_text(resent_transactions(txns)).rpartition("Sort [")[2].partition("\n")
     assert "sha2" not in order and "sha2" in below
+
+
+def test_finding_touched_groups_reads_only_sites_and_dates(spark, txns, scratch_dir):
+    create_store(txns, f"{scratch_dir}/store")
+    stamp = {"feed_key": F.lit(1).cast("bigint"), "received_at": F.lit("2020-09-01").cast("timestamp")}
+    plan = plan_text(pending_changes(spark, f"{scratch_dir}/store", txns.withColumns(stamp)))
+    assert "trHeader" in plan and "trLines" not in plan and "trPaylines" not in plan
