@@ -309,6 +309,22 @@ def _prepare(profiles: Profiles):
     return run
 
 
+def _with_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that have a label, with it. A place's label is a row of its own right before its texts."""
+    place = toxic = None
+    for batch in batches:
+        places = np.r_[place or 0, batch.column(0).to_numpy()]
+        labels = np.r_[toxic or 0, batch.column(2).fill_null(0).to_numpy()]
+        is_label = np.r_[place is not None, batch.column(2).is_valid().to_numpy(zero_copy_only=False)]
+        last = np.maximum.accumulate(np.where(is_label, np.arange(len(places)), 0))
+        known = np.flatnonzero(~is_label & is_label[last] & (places == places[last]))
+        columns = batch.take(pa.array(known - 1)).columns
+        columns[2] = pa.array(labels[last[known]], pa.int32())
+        yield pa.RecordBatch.from_arrays(columns, schema=_PREPARED)
+        if is_label[last[-1]]:
+            place, toxic = places[last[-1]], labels[last[-1]]
+
+
 def _share(batches: Iterator[pa.RecordBatch]) -> Share | None:
     table = pa.Table.from_batches(batches, _PREPARED)
     if not table.num_rows:
@@ -409,14 +425,18 @@ def score_toxicity(
     without any sign of toxicity. Without labels of both kinds all scores are 0.
     Only the text is used for a score.
     """
-    known = labels.where(F.col(label_col).isNotNull() & ~held_out).select(id_col, F.col(label_col).cast("int").alias("toxic")).dropDuplicates([id_col])
+    known = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & ~held_out).select(id_col, F.col(label_col).cast("int").alias("toxic")).dropDuplicates([id_col])
     seen = docs.where(~held_out)
     profiles = learn_profiles(seen, text_col=text_col)
     shares = max(1, -(-seen.select(id_col).join(known, id_col).count() // SHARE_DOCUMENTS))
-    texts = _likely_in(seen.select(id_col, F.col(text_col).alias("text")), known, id_col).join(known, id_col)
-    texts = texts.select(F.xxhash64(id_col).alias("place"), F.col(id_col).cast("bigint").alias("id"), "toxic", "text")
-    texts = texts.mapInArrow(_prepare(profiles), "place bigint, id bigint, toxic int, lang bigint, whole binary, start binary")
-    texts = texts.repartitionById(shares, F.pmod("place", F.lit(shares)).cast("int")).sortWithinPartitions("place", "id").persist(StorageLevel.DISK_ONLY)
+    keys = F.xxhash64(id_col).alias("place"), F.col(id_col).cast("bigint").alias("id")
+    layout = "place bigint, id bigint, toxic int, lang bigint, whole binary, start binary"
+    texts = _likely_in(seen.select(id_col, F.col(text_col).alias("text")), known, id_col)
+    texts = texts.select(*keys, F.lit(None).cast("int").alias("toxic"), "text").mapInArrow(_prepare(profiles), layout)
+    # Labels are dealt out like the texts and meet them there, so that texts move only once.
+    texts = texts.unionByName(known.select(*keys, "toxic"), allowMissingColumns=True)
+    texts = texts.repartitionById(shares, F.pmod("place", F.lit(shares)).cast("int")).sortWithinPartitions("place", "id", F.desc("toxic"))
+    texts = texts.mapInArrow(_with_labels, layout).persist(StorageLevel.DISK_ONLY)
     model = ToxicityModel(pa.array([], pa.string()), np.zeros(0, np.int64), profiles)
     try:
         model.learn(Shares(texts))
